@@ -12,6 +12,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Reporting date the network's reports are computed at unless told otherwise.
 DEFAULT_AS_OF = "2024-07-01 00:00:00"
@@ -87,7 +88,7 @@ def _label_normalizer():
 
         return values.map(one)
 
-    return F.pandas_udf(normalize, "string")
+    return F.pandas_udf(normalize, T.StringType())
 
 
 def _tag_folder():
@@ -102,7 +103,7 @@ def _tag_folder():
 
         return values.map(one)
 
-    return F.pandas_udf(fold, "string")
+    return F.pandas_udf(fold, T.StringType())
 
 
 # Trim blanks, drop accents (decompose, remove combining marks), lower-case; NULL stays NULL.
