@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions import DEFAULT_AS_OF
+from feedlens.operators import scratch_dir
 from feedlens.plans import activity, approx, cleaning, cohorts, engagement, follows, hashtags, measures, quality
 from feedlens.sources import Network, load_table
+from feedlens.streaming import jobs as streams
 
 
 def _net(spark: SparkSession, source: str) -> Network:
@@ -334,3 +336,26 @@ def approx_engagement_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_top_liked_posts(spark: SparkSession, source: str) -> DataFrame:
     return approx.approx_top_liked_posts(_net(spark, source))
+
+
+# Streams. Each run lands in fresh folders under the session's checkpoint folder.
+
+
+def stream_hourly_post_likes(spark: SparkSession, source: str) -> DataFrame:
+    work = scratch_dir(spark, "hourly-post-likes")
+    return streams.run_hourly_post_likes(spark, source, f"{work}/table", f"{work}/checkpoint")
+
+
+def stream_trending_tags(spark: SparkSession, source: str) -> DataFrame:
+    work = scratch_dir(spark, "trending-tags")
+    return streams.run_trending_tags(spark, source, f"{work}/table", f"{work}/checkpoint")
+
+
+def stream_user_sessions(spark: SparkSession, source: str) -> DataFrame:
+    work = scratch_dir(spark, "user-sessions")
+    return streams.run_user_sessions(spark, source, f"{work}/table", f"{work}/checkpoint")
+
+
+def stream_dedupe_interactions(spark: SparkSession, source: str) -> DataFrame:
+    work = scratch_dir(spark, "dedupe-interactions")
+    return streams.run_dedupe_interactions(spark, source, f"{work}/table", f"{work}/checkpoint")
