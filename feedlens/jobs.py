@@ -11,7 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions import DEFAULT_AS_OF
 from feedlens.operators import scratch_dir
-from feedlens.plans import activity, approx, cleaning, cohorts, engagement, follows, hashtags, measures, quality
+from feedlens.plans import (
+    activity,
+    approx,
+    cleaning,
+    cohorts,
+    engagement,
+    follows,
+    hashtags,
+    measures,
+    quality,
+    reports,
+    snapshots,
+)
 from feedlens.sources import Network, load_table
 from feedlens.streaming import jobs as streams
 
@@ -359,3 +371,25 @@ def stream_user_sessions(spark: SparkSession, source: str) -> DataFrame:
 def stream_dedupe_interactions(spark: SparkSession, source: str) -> DataFrame:
     work = scratch_dir(spark, "dedupe-interactions")
     return streams.run_dedupe_interactions(spark, source, f"{work}/table", f"{work}/checkpoint")
+
+
+# Jobs that write tables. Each run writes under fresh folders of the session's checkpoint folder.
+
+
+def daily_engagement_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    """Build every day, then rebuild the newest day on its own, and read the table back."""
+    table = f"{scratch_dir(spark, 'daily-engagement')}/table"
+    net = _net(spark, source)
+    snapshots.write_daily_snapshot(net, table)
+    newest = snapshots.read_daily_snapshot(spark, table).agg({"day": "max"}).first()[0]
+    if newest is not None:
+        snapshots.write_daily_snapshot(net, table, [newest])
+    return snapshots.read_daily_snapshot(spark, table)
+
+
+def objective_report(spark: SparkSession, source: str) -> DataFrame:
+    return reports.objective_report(spark, source, scratch_dir(spark, "objective-report"), DEFAULT_AS_OF)
+
+
+def subjective_report(spark: SparkSession, source: str) -> DataFrame:
+    return reports.subjective_report(spark, source, scratch_dir(spark, "subjective-report"), DEFAULT_AS_OF)
