@@ -22,6 +22,7 @@ from feedlens.plans import (
     measures,
     quality,
     reports,
+    segments,
     snapshots,
 )
 from feedlens.sources import Network, load_table
@@ -335,6 +336,10 @@ def user_segments(spark: SparkSession, source: str) -> DataFrame:
     return cohorts.user_segments(_net(spark, source))
 
 
+def user_segments_kmeans(spark: SparkSession, source: str) -> DataFrame:
+    return segments.user_segments_kmeans(_net(spark, source))
+
+
 # Approximate answers.
 
 
