@@ -7,6 +7,11 @@ better key, a dense rank is the position of the key among distinct keys. The
 histogram is small when keys are counts (counts that sum to T take at most
 about sqrt(2T) distinct values); Spark's adaptive execution broadcasts it when
 its measured size allows and falls back to a sort-merge join otherwise.
+
+Whenever a result is read twice (once for a histogram, maximum or summary and
+once for the rows themselves), the small scored table is first materialised
+with a reliable checkpoint, so the raw event tables beneath it are scanned
+once, not once per reader.
 """
 
 from __future__ import annotations
@@ -16,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.operators.lineage import cut
+
 Key = tuple[str, bool]  # (column, descending)
 
 
@@ -44,6 +51,7 @@ def rank_by(df: DataFrame, keys: Sequence[Key] | str, rank_col: str = "rank") ->
     if isinstance(keys, str):
         keys = [(keys, True)]
     columns = [c for c, _ in keys]
+    df = cut(df)
     hist = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__rows"))
     before = Window.orderBy(*_order(keys)).rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.select(
@@ -58,6 +66,7 @@ def dense_rank_by(df: DataFrame, keys: Sequence[Key] | str, rank_col: str = "ran
     if isinstance(keys, str):
         keys = [(keys, True)]
     columns = [c for c, _ in keys]
+    df = cut(df)
     distinct = df.select(*columns).distinct()
     distinct = distinct.select(
         *columns,
@@ -68,6 +77,7 @@ def dense_rank_by(df: DataFrame, keys: Sequence[Key] | str, rank_col: str = "ran
 
 def rows_at_max(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` equals its greatest value; all ties kept, NULLs never match."""
+    df = cut(df)
     top = df.agg(F.max(column)).scalar()
     return df.where(F.col(column) == top)
 
@@ -77,13 +87,15 @@ def not_in(df: DataFrame, column: str, other: DataFrame, other_column: str) -> D
 
     An empty ``other`` keeps every row. Otherwise a NULL in ``other_column``
     empties the result and a NULL in ``column`` is never kept. Implemented as
-    an anti join against the distinct values plus two scalar facts, so neither
+    an anti join against the distinct values plus two scalar facts read from
+    those same materialised values, so ``other`` is scanned once and neither
     side is broadcast whole.
     """
-    values = other.select(F.col(other_column).alias("__v")).where(F.col("__v").isNotNull()).distinct()
+    seen = cut(other.select(F.col(other_column).alias("__v")).distinct())
+    values = seen.where(F.col("__v").isNotNull())
     kept = df.join(values, df[column] == values["__v"], "left_anti")
-    other_empty = ~other.exists()
-    other_has_null = other.where(F.col(other_column).isNull()).exists()
+    other_empty = ~seen.exists()
+    other_has_null = seen.where(F.col("__v").isNull()).exists()
     return kept.where(other_empty | (~other_has_null & F.col(column).isNotNull()))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import DEFAULT_AS_OF, months_before, ntz, year_month
-from feedlens.operators import not_in, rows_at_max
+from feedlens.operators import cut, not_in, rows_at_max
 from feedlens.plans.measures import (
     activity_by_id,
     activity_counts,
@@ -54,8 +54,8 @@ def activity_histogram(net: Network) -> DataFrame:
     actions = F.col("posts") + F.col("likes_given") + F.col("comments_written")
     # Band b >= 1 is the bit length of the action count.
     band = F.when(actions == 0, F.lit(0)).otherwise(F.floor(F.log2(actions)).cast("bigint") + 1)
-    per_band = counts.select(band.cast("bigint").alias("band")).groupBy("band").agg(F.count(F.lit(1)).alias("users"))
-    total = counts.agg(F.count(F.lit(1))).scalar()
+    per_band = cut(counts.select(band.cast("bigint").alias("band")).groupBy("band").agg(F.count(F.lit(1)).alias("users")))
+    total = per_band.agg(F.sum("users")).scalar()
     low = F.when(F.col("band") == 0, F.lit(0)).otherwise(F.pow(F.lit(2), F.col("band") - 1))
     high = F.when(F.col("band") == 0, F.lit(0)).otherwise(F.pow(F.lit(2), F.col("band")) - 1)
     return per_band.select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.operators import cut
 from feedlens.plans.engagement import creator_ranking
 from feedlens.sources import Network
 
@@ -58,8 +59,8 @@ def approx_engagement_quantiles(
 def approx_top_liked_posts(net: Network, share: float = 0.001) -> DataFrame:
     """Posts holding at least ``share`` of all like rows with a known post, with their row counts."""
     likes = net.likes.where(F.col("photo_id").isNotNull())
-    total = likes.agg(F.count(F.lit(1))).scalar()
-    per_post = likes.groupBy("photo_id").agg(F.count(F.lit(1)).alias("like_rows_estimate"))
+    per_post = cut(likes.groupBy("photo_id").agg(F.count(F.lit(1)).alias("like_rows_estimate")))
+    total = per_post.agg(F.sum("like_rows_estimate")).scalar()
     return per_post.where(F.col("like_rows_estimate") >= total * F.lit(share)).select(
         "photo_id", F.col("like_rows_estimate").cast("bigint").alias("like_rows_estimate")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import month_start, year_month
+from feedlens.operators import cut
 from feedlens.plans.engagement import creator_ranking
 from feedlens.plans.measures import activity_by_id, activity_events, engagement_received, post_engagement
 from feedlens.sources import Network
@@ -41,7 +42,11 @@ def retention_cohorts(net: Network) -> DataFrame:
         F.col("id").alias("user_id"), F.col("created_at").alias("signed_up"), month_start(F.col("created_at")).alias("cohort_month")
     )
     acts = activity_events(net).where(F.col("created_at").isNotNull())
-    last_month = acts.agg(F.max(month_start(F.col("created_at")))).scalar()
+    # Latest act of each (id, month), materialised once: both readers below use this small table.
+    monthly = cut(
+        acts.groupBy("user_id", month_start(F.col("created_at")).alias("month")).agg(F.max("created_at").alias("last_at"))
+    )
+    last_month = monthly.agg(F.max("month")).scalar()
     cohorts = users.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     grid = cohorts.select(
         "cohort_month",
@@ -51,11 +56,9 @@ def retention_cohorts(net: Network) -> DataFrame:
         ).alias("month_offset"),
     ).where(F.col("month_offset") >= 0)
     active_months = (
-        acts.where(F.col("user_id").isNotNull())
+        monthly.where(F.col("user_id").isNotNull())
         .join(users, "user_id", "inner")
-        .where(F.col("created_at") >= F.col("signed_up"))
-        .select("user_id", "cohort_month", month_start(F.col("created_at")).alias("month"))
-        .distinct()
+        .where(F.col("last_at") >= F.col("signed_up"))
         .select("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_offset"))
         .groupBy("cohort_month", "month_offset")
         .agg(F.count(F.lit(1)).alias("active"))

@@ -41,17 +41,23 @@ def null_audit_table(net: Network, name: str) -> DataFrame:
 
 
 def duplicate_audit(net: Network) -> DataFrame:
-    """Per table: stored rows, rows repeating another exactly, and keys held by several rows."""
+    """Per table: stored rows, rows repeating another exactly, and natural keys held by several rows.
+
+    One chain per table: count identical rows, roll those counts up to the
+    natural key, then total; each table is scanned once.
+    """
     parts = []
     for name, key in NATURAL_KEYS.items():
         df = net.table(name).select(*[c for c, _ in SCHEMAS[name]])
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
-            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_rows"),
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        per_key = copies.groupBy(*key).agg(F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("repeats"))
+        totals = per_key.agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum("repeats"), F.lit(0)).alias("repeated_rows"),
+            F.count_if(F.col("rows") > 1).alias("repeated_keys"),
         )
-        keys = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).agg(F.count_if(F.col("n") > 1))
         parts.append(
-            copies.withColumn("repeated_keys", keys.scalar()).select(
+            totals.select(
                 F.lit(name).alias("table_name"),
                 F.col("row_count").cast("bigint").alias("row_count"),
                 F.col("repeated_rows").cast("bigint").alias("repeated_rows"),
@@ -80,53 +86,44 @@ REFERENCES: list[tuple[str, str, str]] = [
 def orphan_audit(net: Network) -> DataFrame:
     """Per referring column: NULL references, dangling references and distinct dangling values.
 
-    Values are counted per distinct value first and only those distinct values
-    are matched against the target ids.
+    Rows are first counted per distinct value; only those distinct values are
+    matched against the target ids, and one aggregate totals them.
     """
     parts = []
     for table, column, target in REFERENCES:
         values = net.table(table).groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
         ids = net.table(target).select(F.col("id").alias("v")).where(F.col("v").isNotNull()).distinct()
-        dangling = values.where(F.col("v").isNotNull()).join(ids, "v", "left_anti")
-        nulls = values.where(F.col("v").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("null_refs"))
-        lost_refs = dangling.agg(F.coalesce(F.sum("n"), F.lit(0)))
-        lost_values = dangling.agg(F.count(F.lit(1)))
+        matched = values.join(ids.withColumn("hit", F.lit(True)), "v", "left")
+        lost = F.col("v").isNotNull() & F.col("hit").isNull()
         parts.append(
-            nulls.withColumns({"dangling_refs": lost_refs.scalar(), "dangling_values": lost_values.scalar()}).select(
+            matched.agg(
+                F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_refs"),
+                F.coalesce(F.sum(F.when(lost, F.col("n"))), F.lit(0)).alias("dangling_refs"),
+                F.count_if(lost).alias("dangling_values"),
+            ).select(
                 F.lit(f"{table}.{column}").alias("reference"),
-                F.col("null_refs").cast("bigint").alias("null_refs"),
-                F.col("dangling_refs").cast("bigint").alias("dangling_refs"),
-                F.col("dangling_values").cast("bigint").alias("dangling_values"),
+                *[F.col(c).cast("bigint").alias(c) for c in ("null_refs", "dangling_refs", "dangling_values")],
             )
         )
     return reduce(DataFrame.unionByName, parts)
 
 
 def event_time_audit(net: Network, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Per event table: rows, rows stamped before their post, after ``as_of``, or with no time."""
-    posts = net.photos.select(F.col("id").alias("photo_id"), F.col("created_at").alias("posted_at"))
+    """Per event table: rows, rows before their post, after ``as_of``, and with no time; one pass each."""
+    posts = net.photos.select(F.col("id").alias("photo_id"), F.col("created_at").alias("posted_at")).where(
+        F.col("photo_id").isNotNull()
+    )
     parts = []
     for name in ("likes", "comments"):
-        events = net.table(name).select("photo_id", "created_at")
-        per_post = events.groupBy("photo_id").agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(F.col("created_at") > ntz(as_of)).alias("after_as_of"),
-            F.count_if(F.col("created_at").isNull()).alias("null_time"),
-            F.min("created_at").alias("first_at"),
-        )
-        early = (
-            events.where(F.col("created_at").isNotNull())
-            .join(posts.where(F.col("posted_at").isNotNull()), "photo_id", "inner")
-            .where(F.col("created_at") < F.col("posted_at"))
-            .agg(F.count(F.lit(1)))
-        )
-        totals = per_post.agg(
-            F.coalesce(F.sum("events"), F.lit(0)).alias("events"),
-            F.coalesce(F.sum("after_as_of"), F.lit(0)).alias("after_as_of"),
-            F.coalesce(F.sum("null_time"), F.lit(0)).alias("null_time"),
-        )
+        events = net.table(name).select("photo_id", "created_at").join(posts, "photo_id", "left")
+        t = F.col("created_at")
         parts.append(
-            totals.withColumn("before_post", early.scalar()).select(
+            events.agg(
+                F.count(F.lit(1)).alias("events"),
+                F.count_if(t < F.col("posted_at")).alias("before_post"),
+                F.count_if(t > ntz(as_of)).alias("after_as_of"),
+                F.count_if(t.isNull()).alias("null_time"),
+            ).select(
                 F.lit(name).alias("table_name"),
                 *[F.col(c).cast("bigint").alias(c) for c in ("events", "before_post", "after_as_of", "null_time")],
             )
@@ -139,29 +136,31 @@ def self_engagement_audit(net: Network) -> DataFrame:
     owners = net.photos.where(F.col("user_id").isNotNull()).select(F.col("id").alias("photo_id"), F.col("user_id").alias("owner"))
     parts = []
     for kind, name in (("self_like", "likes"), ("self_comment", "comments")):
-        events = net.table(name)
-        per_pair = (
-            events.where(F.col("photo_id").isNotNull() & F.col("user_id").isNotNull())
-            .groupBy("photo_id", "user_id")
-            .agg(F.count(F.lit(1)).alias("n"))
+        per_pair = net.table(name).groupBy("photo_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+        own = per_pair.join(owners, "photo_id", "left").withColumn(
+            "self", F.col("user_id").isNotNull() & (F.col("user_id") == F.col("owner"))
+        )
+        parts.append((kind, own))
+    edges = net.follows.groupBy("follower_id", "followee_id").agg(F.count(F.lit(1)).alias("n"))
+    parts.append(
+        (
+            "self_follow",
+            edges.select(
+                F.col("follower_id").alias("user_id"),
+                "n",
+                (F.col("follower_id").isNotNull() & (F.col("follower_id") == F.col("followee_id"))).alias("self"),
+            ),
         )
-        own = per_pair.join(owners, "photo_id").where(F.col("user_id") == F.col("owner"))
-        parts.append((kind, own.select("user_id", "n"), events))
-    follows = net.follows
-    own_follows = (
-        follows.where(F.col("follower_id").isNotNull() & (F.col("follower_id") == F.col("followee_id")))
-        .groupBy(F.col("follower_id").alias("user_id"))
-        .agg(F.count(F.lit(1)).alias("n"))
     )
-    parts.append(("self_follow", own_follows, follows))
     rows = []
-    for kind, own, table in parts:
-        stats = own.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count_distinct("user_id").alias("users")
+    for kind, table in parts:
+        stats = table.agg(
+            F.coalesce(F.sum(F.when(F.col("self"), F.col("n"))), F.lit(0)).alias("rows"),
+            F.count_distinct(F.when(F.col("self"), F.col("user_id"))).alias("users"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
         )
-        total = table.agg(F.count(F.lit(1)))
         rows.append(
-            stats.withColumn("total", total.scalar()).select(
+            stats.select(
                 F.lit(kind).alias("kind"),
                 F.col("rows").cast("bigint").alias("rows"),
                 F.col("users").cast("bigint").alias("users"),

@@ -33,10 +33,17 @@ def test_no_cartesian_product_or_python(spark, small_dir, name):
 
 
 def test_trailing_window_filter_reaches_the_scan(spark, small_dir):
-    plan = plan_of(jobs.recent_engagement_ranking(spark, small_dir))
+    plan = plan_of(jobs.received_counts(spark, small_dir))
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at,2024-06-01T00:00)" in plan
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):
-    plan = plan_of(jobs.creator_ranking(spark, small_dir))
+    plan = plan_of(jobs.post_engagement(spark, small_dir))
     assert "image_url" not in plan and "comment_text" not in plan
+    assert "ReadSchema: struct<user_id:bigint,photo_id:bigint>" in plan
+
+
+def test_ranked_results_scan_their_sources_once(spark, small_dir):
+    # The scored table is materialised before ranking, so the final plan reads it, not the raw tables.
+    plan = plan_of(jobs.loyalty_ranking(spark, small_dir)).split("== Initial Plan ==")[0]
+    assert "Scan parquet" not in plan
