@@ -21,6 +21,7 @@ from feedlens.plans import (
     hashtags,
     measures,
     quality,
+    recommend,
     reports,
     segments,
     snapshots,
@@ -340,6 +341,10 @@ def user_segments_kmeans(spark: SparkSession, source: str) -> DataFrame:
     return segments.user_segments_kmeans(_net(spark, source))
 
 
+def like_recommendations(spark: SparkSession, source: str) -> DataFrame:
+    return recommend.like_recommendations(_net(spark, source))
+
+
 # Approximate answers.
 
 

@@ -2,7 +2,7 @@
 
 from feedlens.operators import graph
 from feedlens.operators.lineage import CheckpointDirMissing, checkpoint_dir, cut, scratch_dir
-from feedlens.operators.relational import count_rows, dense_rank_by, not_in, rank_by, rows_at_max
+from feedlens.operators.relational import count_rows, dense_rank_by, not_in, position_in_group, rank_by, rows_at_max
 
 __all__ = [
     "CheckpointDirMissing",
@@ -12,6 +12,7 @@ __all__ = [
     "dense_rank_by",
     "graph",
     "not_in",
+    "position_in_group",
     "rank_by",
     "rows_at_max",
     "scratch_dir",

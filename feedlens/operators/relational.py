@@ -75,6 +75,40 @@ def dense_rank_by(df: DataFrame, keys: Sequence[Key] | str, rank_col: str = "ran
     return _join_on_keys(df, distinct, columns)
 
 
+def position_in_group(
+    df: DataFrame, group: str, keys: Sequence[Key], position_col: str = "position"
+) -> DataFrame:
+    """Add ``position_col``: ``ROW_NUMBER() OVER (PARTITION BY group ORDER BY keys)``.
+
+    ``keys`` must order the rows of a group totally. A partitioned window puts a
+    whole group into one task, so one group holding a third of the rows would
+    stall on one core. Here the rows are sorted globally by (group, keys); the
+    sort range-partitions on sampled bounds, which splits a large group over
+    many tasks. After a checkpoint fixes the partitions, a row's global position
+    is its partition's offset (one row per partition, broadcast) plus its index
+    inside the partition, and its position in the group is the global position
+    minus the group's first one. Row ids are reproducible from the checkpoint,
+    so reading it twice (for the offsets and for the rows) yields the same ids.
+    Rows with a NULL group get NULL.
+    """
+    ordered = cut(df.orderBy(F.col(group).asc_nulls_last(), *_order(keys)))
+    row_id = F.monotonically_increasing_id()
+    tagged = ordered.select(
+        "*",
+        F.shiftright(row_id, 33).alias("__part"),
+        row_id.bitwiseAND(F.lit((1 << 33) - 1)).alias("__index"),
+    )
+    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__offset"))
+    placed = tagged.join(F.broadcast(offsets), "__part").withColumn("__pos", F.col("__offset") + F.col("__index"))
+    placed = placed.drop("__part", "__index", "__offset")
+    starts = placed.where(F.col(group).isNotNull()).groupBy(group).agg(F.min("__pos").alias("__start"))
+    out = placed.join(starts, group, "left")
+    position = (F.col("__pos") - F.col("__start") + F.lit(1)).cast("bigint")
+    return out.select(*df.columns, position.alias(position_col))
+
+
 def rows_at_max(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` equals its greatest value; all ties kept, NULLs never match."""
     df = cut(df)
