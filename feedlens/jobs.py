@@ -16,6 +16,7 @@ from feedlens.plans import (
     approx,
     cleaning,
     cohorts,
+    conversation,
     engagement,
     follows,
     hashtags,
@@ -321,6 +322,14 @@ def retention_cohorts(spark: SparkSession, source: str) -> DataFrame:
     return cohorts.retention_cohorts(_net(spark, source))
 
 
+def creator_return_rate(spark: SparkSession, source: str) -> DataFrame:
+    return cohorts.creator_return_rate(_net(spark, source))
+
+
+def comment_thread_depth(spark: SparkSession, source: str) -> DataFrame:
+    return conversation.comment_thread_depth(_net(spark, source))
+
+
 def engagement_by_posting_hour(spark: SparkSession, source: str) -> DataFrame:
     return cohorts.engagement_by_posting_hour(_net(spark, source))
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions import month_start, year_month
+from feedlens.functions import exact_ratio, month_start, year_month
 from feedlens.operators import cut
 from feedlens.plans.engagement import creator_ranking
 from feedlens.plans.measures import activity_by_id, activity_events, engagement_received, post_engagement
@@ -151,3 +151,49 @@ def user_segments(net: Network) -> DataFrame:
         .otherwise("low")
     )
     return joined.select("user_id", "total_engagement", segment.alias("segment"))
+
+
+def creator_return_rate(net: Network, days: int = 30) -> DataFrame:
+    """Per sign-up month: accounts that posted, those that posted again within ``days`` of a post, and the share.
+
+    An account returns when two of its posts lie at most ``days`` apart. Calendar
+    days are cut into ``days``-long buckets per account, and each (account, bucket) keeps
+    its post count and first and last time, so an account with a third of all
+    posts adds only one row per bucket. Two posts in one bucket are closer than
+    ``days``; across a bucket boundary only the last post of a bucket and the
+    first of the next one can be that close. Posts without owner or time, and
+    owners without an account, are left out; accounts without a sign-up time
+    form the NULL month. return_rate is exact, rounded once to 4 decimals.
+    """
+    day = F.datediff(F.to_date("created_at"), F.lit("1970-01-01").cast("date"))
+    posts = net.photos.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+    buckets = cut(
+        posts.groupBy("user_id", F.floor(day / F.lit(days)).alias("bucket")).agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.min("created_at").alias("first_at"),
+            F.max("created_at").alias("last_at"),
+        )
+    )
+    following = buckets.select(
+        "user_id", (F.col("bucket") - 1).alias("bucket"), F.col("first_at").alias("next_first_at")
+    )
+    close = F.col("next_first_at") <= F.col("last_at") + F.make_dt_interval(F.lit(days))
+    returned = (
+        buckets.join(following, ["user_id", "bucket"], "left")
+        .groupBy("user_id")
+        .agg(F.max((F.col("posts") >= 2) | F.coalesce(close, F.lit(False))).alias("returned"))
+    )
+    accounts = net.users.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("user_id"), month_start(F.col("created_at")).alias("signup_month")
+    )
+    per_month = (
+        accounts.join(returned, "user_id")
+        .groupBy("signup_month")
+        .agg(F.count(F.lit(1)).alias("creators"), F.count_if("returned").alias("returning_creators"))
+    )
+    return per_month.select(
+        "signup_month",
+        F.col("creators").cast("bigint").alias("creators"),
+        F.col("returning_creators").cast("bigint").alias("returning_creators"),
+        exact_ratio(F.col("returning_creators"), F.col("creators"), 4).alias("return_rate"),
+    )
