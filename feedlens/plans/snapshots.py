@@ -111,16 +111,31 @@ def read_post_engagement_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{versions[-1][1]}/posts")
 
 
+def _likers_of(versions: list[tuple[int, str]]) -> list[str]:
+    return [f"{path}/likers" for _, path in versions]
+
+
+def read_likers(spark: SparkSession, target: str) -> DataFrame:
+    """Every distinct (photo_id, user_id) like pair merged so far: the union of the versions' new pairs."""
+    versions = _versions(spark, target)
+    if not versions:
+        raise FileNotFoundError(f"no committed version under {target}")
+    return spark.read.parquet(*_likers_of(versions))
+
+
 def merge_batch(
     spark: SparkSession, target: str, batch_id: int, likes: DataFrame, comments: DataFrame, photos: DataFrame
 ) -> bool:
     """Merge one batch of like and comment rows into ``target`` by photo_id; False if already merged.
 
     Batches are merged in id order. The new version combines the previous one
-    with the batch by a full outer join on photo_id (raw counts add, the latest
-    time wins) and the distinct likers by a union of (post, liker) pairs. The
-    version only counts once its ``done`` marker is written, so a stop at any
-    point leaves the previous version current and the batch is merged again.
+    with the batch by a full outer join on photo_id: raw counts add, the latest
+    time wins, and distinct likers grow by the batch's pairs not seen before.
+    Each version stores only those new (post, liker) pairs, found by an anti
+    join against the earlier versions' pairs narrowed to the batch's posts, so
+    a batch writes in proportion to its own size, not to the whole history.
+    The version only counts once its ``done`` marker is written, so a stop at
+    any point leaves the previous version current and the batch is merged again.
     """
     last = merged_through(spark, target)
     if batch_id <= last:
@@ -139,32 +154,49 @@ def merge_batch(
         F.coalesce("comment_rows", F.lit(0)).alias("comment_rows"),
         F.greatest("like_at", "comment_at").alias("last_event_at"),
     )
-    pairs = likes.where(F.col("photo_id").isNotNull() & F.col("user_id").isNotNull()).select("photo_id", "user_id")
+    pairs = (
+        likes.where(F.col("photo_id").isNotNull() & F.col("user_id").isNotNull())
+        .select("photo_id", "user_id")
+        .distinct()
+    )
     versions = _versions(spark, target)
     if versions:
-        previous = versions[-1][1]
-        old_posts = spark.read.parquet(f"{previous}/posts").select("photo_id", "like_rows", "comment_rows", "last_event_at")
-        pairs = pairs.unionByName(spark.read.parquet(f"{previous}/likers"))
+        touched = pairs.select("photo_id").distinct()
+        seen = spark.read.parquet(*_likers_of(versions)).join(touched, "photo_id", "left_semi")
+        pairs = pairs.join(seen, ["photo_id", "user_id"], "left_anti")
+    folder = f"{target}/v={batch_id:010d}-{uuid.uuid4().hex[:8]}"
+    write_new(pairs, f"{folder}/likers")
+    added = (
+        spark.read.parquet(f"{folder}/likers").groupBy("photo_id").agg(F.count(F.lit(1)).alias("new_likers"))
+    )
+    batch = batch.join(added, "photo_id", "left").select(
+        "photo_id",
+        F.coalesce("like_rows", F.lit(0)).alias("like_rows"),
+        F.coalesce("comment_rows", F.lit(0)).alias("comment_rows"),
+        F.coalesce("new_likers", F.lit(0)).alias("distinct_likers"),
+        "last_event_at",
+    )
+    if versions:
+        old_posts = spark.read.parquet(f"{versions[-1][1]}/posts").select(
+            "photo_id", "like_rows", "comment_rows", "distinct_likers", "last_event_at"
+        )
         combined = old_posts.alias("o").join(batch.alias("b"), "photo_id", "full").select(
             "photo_id",
-            (F.coalesce("o.like_rows", F.lit(0)) + F.coalesce("b.like_rows", F.lit(0))).alias("like_rows"),
-            (F.coalesce("o.comment_rows", F.lit(0)) + F.coalesce("b.comment_rows", F.lit(0))).alias("comment_rows"),
+            *[
+                (F.coalesce(f"o.{c}", F.lit(0)) + F.coalesce(f"b.{c}", F.lit(0))).alias(c)
+                for c in ("like_rows", "comment_rows", "distinct_likers")
+            ],
             F.greatest("o.last_event_at", "b.last_event_at").alias("last_event_at"),
         )
     else:
         combined = batch
-    likers = pairs.distinct()
-    folder = f"{target}/v={batch_id:010d}-{uuid.uuid4().hex[:8]}"
-    write_new(likers, f"{folder}/likers")
-    stored_likers = spark.read.parquet(f"{folder}/likers")
-    counts = stored_likers.groupBy("photo_id").agg(F.count(F.lit(1)).alias("distinct_likers"))
     owners = photos.select(F.col("id").alias("photo_id"), F.col("user_id").alias("owner_id"))
-    posts = combined.join(counts, "photo_id", "left").join(owners, "photo_id", "left").select(
+    posts = combined.join(owners, "photo_id", "left").select(
         "photo_id",
         "owner_id",
         F.col("like_rows").cast("bigint").alias("like_rows"),
         F.col("comment_rows").cast("bigint").alias("comment_rows"),
-        F.coalesce("distinct_likers", F.lit(0)).cast("bigint").alias("distinct_likers"),
+        F.col("distinct_likers").cast("bigint").alias("distinct_likers"),
         "last_event_at",
     )
     write_new(posts, f"{folder}/posts")
