@@ -1,7 +1,8 @@
-"""Distributed operators the analyses build on: ranks, arg-max, anti joins, graph iterations."""
+"""Distributed operators the analyses build on: ranks, arg-max, anti joins, graph iterations, sketches."""
 
 from feedlens.operators import graph
 from feedlens.operators.lineage import CheckpointDirMissing, checkpoint_dir, cut, scratch_dir
+from feedlens.operators.sketches import heavy_hitters
 from feedlens.operators.relational import count_rows, dense_rank_by, not_in, position_in_group, rank_by, rows_at_max
 
 __all__ = [
@@ -11,6 +12,7 @@ __all__ = [
     "cut",
     "dense_rank_by",
     "graph",
+    "heavy_hitters",
     "not_in",
     "position_in_group",
     "rank_by",

@@ -2,8 +2,8 @@
 
 Distinct likers per tag use mergeable HyperLogLog sketches: one sketch per
 post (built map-side, so a viral post is one row before any join), unioned per
-tag. Quantiles use Spark's Greenwald-Khanna summary. Heavy posts are counted
-exactly with map-side partial counts, which already meets the stated bound.
+tag. Quantiles use Spark's Greenwald-Khanna summary. Heavy posts come from
+mergeable Misra-Gries summaries, at most a few thousand counters per task.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators import cut
+from feedlens.operators import heavy_hitters
 from feedlens.plans.engagement import creator_ranking
 from feedlens.sources import Network
 
@@ -57,10 +57,14 @@ def approx_engagement_quantiles(
 
 
 def approx_top_liked_posts(net: Network, share: float = 0.001) -> DataFrame:
-    """Posts holding at least ``share`` of all like rows with a known post, with their row counts."""
-    likes = net.likes.where(F.col("photo_id").isNotNull())
-    per_post = cut(likes.groupBy("photo_id").agg(F.count(F.lit(1)).alias("like_rows_estimate")))
-    total = per_post.agg(F.sum("like_rows_estimate")).scalar()
-    return per_post.where(F.col("like_rows_estimate") >= total * F.lit(share)).select(
-        "photo_id", F.col("like_rows_estimate").cast("bigint").alias("like_rows_estimate")
+    """Posts holding at least ``share`` of all like rows with a known post, with estimated row counts.
+
+    The summary undercounts by at most ``share / 2`` of the rows, and posts
+    estimated at ``share / 2`` or more are kept. So every post at ``share`` or
+    above is listed, no post below ``share / 2`` is, and each estimate lies
+    between its true count minus ``share / 2`` of the rows and the true count.
+    """
+    estimates, total = heavy_hitters(net.likes, "photo_id", share / 2)
+    return estimates.where(F.col("count") >= total * F.lit(share / 2)).select(
+        F.col("key").alias("photo_id"), F.col("count").cast("bigint").alias("like_rows_estimate")
     )
