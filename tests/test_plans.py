@@ -47,3 +47,17 @@ def test_ranked_results_scan_their_sources_once(spark, small_dir):
     # The scored table is materialised before ranking, so the final plan reads it, not the raw tables.
     plan = plan_of(jobs.loyalty_ranking(spark, small_dir)).split("== Initial Plan ==")[0]
     assert "Scan parquet" not in plan
+
+
+@pytest.mark.parametrize("name", ["follow_suggestions", "like_recommendations"])
+def test_per_account_top_k_is_limited_before_the_shuffle(spark, small_dir, name):
+    # A partial group limit below the exchange keeps a very active account's candidates off one task.
+    plan = plan_of(getattr(jobs, name)(spark, small_dir)).split("== Initial Plan ==")[-1]
+    assert plan.count("WindowGroupLimit") >= 2
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_heavy_posts_shuffle_summaries_not_posts(spark, small_dir):
+    # Python runs once per task over Arrow batches, never row by row.
+    plan = plan_of(jobs.approx_top_liked_posts(spark, small_dir))
+    assert "BatchEvalPython" not in plan
