@@ -8,13 +8,25 @@ hot posts and hot accounts before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import DEFAULT_AS_OF, months_before
+from feedlens.operators import cut
 from feedlens.sources import Network
 
 
+def _shared(net: Network, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """``build()``, materialised once per network when it shares measures, lazily otherwise."""
+    if not net.share_measures:
+        return build()
+    if name not in net.measures:
+        net.measures[name] = cut(build())
+    return net.measures[name]
+
+
 def _likers_per_post(net: Network) -> DataFrame:
     return (
         net.likes.where(F.col("photo_id").isNotNull())
@@ -28,6 +40,10 @@ def post_engagement(net: Network) -> DataFrame:
 
     Comment ids are unique, so counting them per post counts distinct comments.
     """
+    return _shared(net, "post_engagement", lambda: _post_engagement(net))
+
+
+def _post_engagement(net: Network) -> DataFrame:
     comments = (
         net.comments.where(F.col("photo_id").isNotNull())
         .groupBy("photo_id")
@@ -48,6 +64,10 @@ def post_engagement(net: Network) -> DataFrame:
 
 def post_audience(net: Network) -> DataFrame:
     """Per post: distinct likers plus distinct commenters; one person doing both counts twice."""
+    return _shared(net, "post_audience", lambda: _post_audience(net))
+
+
+def _post_audience(net: Network) -> DataFrame:
     likers = (
         net.likes.where(F.col("photo_id").isNotNull())
         .groupBy("photo_id")
@@ -133,6 +153,10 @@ def activity_events(net: Network) -> DataFrame:
 
 def activity_by_id(net: Network) -> DataFrame:
     """Per acting id (whether or not it is an account): raw posts, likes and comments, latest times."""
+    return _shared(net, "activity_by_id", lambda: _activity_by_id(net))
+
+
+def _activity_by_id(net: Network) -> DataFrame:
     kind = F.col("kind")
     return (
         activity_events(net)

@@ -6,7 +6,9 @@ inactivity, tag engagement, most active accounts, influencers, segments,
 ambassadors and the relabelled interaction log (eight result sets). One
 ``as_of`` is fixed for the whole run. Each result goes to
 ``<out>/<result_name>/run=<run id>``; readers take the newest committed run,
-so a rerun replaces what is read and never appends to it.
+so a rerun replaces what is read and never appends to it. Measures several
+questions share (engagement and audience per post, activity per account) are
+materialised once per run instead of being recomputed from the event logs.
 """
 
 from __future__ import annotations
@@ -68,7 +70,7 @@ def run_report(
     as_of: str = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Compute and write each result set, then return (question, result_name, row_count) of what was written."""
-    net = Network.load(spark, source)
+    net = Network.load(spark, source, share_measures=True)
     run = new_run_id()
     written = []
     for question, name, compute in questions:

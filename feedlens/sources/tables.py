@@ -113,15 +113,20 @@ class Network:
 
     Build one with :meth:`load` over a folder of Parquet tables, or with
     :meth:`of` from DataFrames already in hand (each is conformed the same way).
+    With ``share_measures`` set, jobs that run many analyses over one network
+    materialise each shared per-post and per-account measure once, in
+    ``measures``, and every analysis reads it from there.
     """
 
     spark: SparkSession
     source: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    share_measures: bool = False
+    measures: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
-    def load(cls, spark: SparkSession, source: str) -> "Network":
-        return cls(spark, source)
+    def load(cls, spark: SparkSession, source: str, share_measures: bool = False) -> "Network":
+        return cls(spark, source, share_measures=share_measures)
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Network":

@@ -61,3 +61,14 @@ def test_heavy_posts_shuffle_summaries_not_posts(spark, small_dir):
     # Python runs once per task over Arrow batches, never row by row.
     plan = plan_of(jobs.approx_top_liked_posts(spark, small_dir))
     assert "BatchEvalPython" not in plan
+
+
+def test_shared_measures_are_read_not_recomputed(spark, small_dir):
+    # Questions answered together read per-post engagement from one materialised table.
+    from feedlens.plans import engagement, hashtags
+    from feedlens.sources import Network
+
+    net = Network.load(spark, small_dir, share_measures=True)
+    for df in (engagement.engagement_per_post(net), hashtags.tag_engagement(net), engagement.segment_ranking(net)):
+        assert "likes.parquet" not in plan_of(df)
+    assert set(net.measures) == {"post_engagement"}
