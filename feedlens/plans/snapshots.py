@@ -111,20 +111,38 @@ def read_post_engagement_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{versions[-1][1]}/posts")
 
 
-def _likers_of(versions: list[tuple[int, str]]) -> list[str]:
-    return [f"{path}/likers" for _, path in versions]
+# A version stores its batch's new like pairs in ``likers``; every COMPACT_EVERY-th version stores
+# the whole pair set in ``likers_all`` instead, so readers never open more than that many folders.
+COMPACT_EVERY = 16
+
+
+def _likers_of(spark: SparkSession, versions: list[tuple[int, str]]) -> list[str]:
+    """Folders holding every pair so far: the newest whole set and the new pairs after it."""
+    folders: list[str] = []
+    for _, path in reversed(versions):
+        if "likers_all" in list_folders(spark, path):
+            folders.append(f"{path}/likers_all")
+            break
+        folders.append(f"{path}/likers")
+    return folders[::-1]
 
 
 def read_likers(spark: SparkSession, target: str) -> DataFrame:
-    """Every distinct (photo_id, user_id) like pair merged so far: the union of the versions' new pairs."""
+    """Every distinct (photo_id, user_id) like pair merged so far."""
     versions = _versions(spark, target)
     if not versions:
         raise FileNotFoundError(f"no committed version under {target}")
-    return spark.read.parquet(*_likers_of(versions))
+    return spark.read.parquet(*_likers_of(spark, versions))
 
 
 def merge_batch(
-    spark: SparkSession, target: str, batch_id: int, likes: DataFrame, comments: DataFrame, photos: DataFrame
+    spark: SparkSession,
+    target: str,
+    batch_id: int,
+    likes: DataFrame,
+    comments: DataFrame,
+    photos: DataFrame,
+    compact_every: int = COMPACT_EVERY,
 ) -> bool:
     """Merge one batch of like and comment rows into ``target`` by photo_id; False if already merged.
 
@@ -134,6 +152,8 @@ def merge_batch(
     Each version stores only those new (post, liker) pairs, found by an anti
     join against the earlier versions' pairs narrowed to the batch's posts, so
     a batch writes in proportion to its own size, not to the whole history.
+    Every ``compact_every``-th version also writes the whole pair set, which
+    bounds how many folders later merges and readers open.
     The version only counts once its ``done`` marker is written, so a stop at
     any point leaves the previous version current and the batch is merged again.
     """
@@ -160,15 +180,19 @@ def merge_batch(
         .distinct()
     )
     versions = _versions(spark, target)
-    if versions:
+    earlier = _likers_of(spark, versions) if versions else []
+    if earlier:
         touched = pairs.select("photo_id").distinct()
-        seen = spark.read.parquet(*_likers_of(versions)).join(touched, "photo_id", "left_semi")
+        seen = spark.read.parquet(*earlier).join(touched, "photo_id", "left_semi")
         pairs = pairs.join(seen, ["photo_id", "user_id"], "left_anti")
     folder = f"{target}/v={batch_id:010d}-{uuid.uuid4().hex[:8]}"
     write_new(pairs, f"{folder}/likers")
     added = (
         spark.read.parquet(f"{folder}/likers").groupBy("photo_id").agg(F.count(F.lit(1)).alias("new_likers"))
     )
+    if earlier and (batch_id + 1) % compact_every == 0:
+        whole = spark.read.parquet(*earlier).unionByName(spark.read.parquet(f"{folder}/likers"))
+        write_new(whole, f"{folder}/likers_all")
     batch = batch.join(added, "photo_id", "left").select(
         "photo_id",
         F.coalesce("like_rows", F.lit(0)).alias("like_rows"),
