@@ -322,6 +322,10 @@ def retention_cohorts(spark: SparkSession, source: str) -> DataFrame:
     return cohorts.retention_cohorts(_net(spark, source))
 
 
+def like_latency_profile(spark: SparkSession, source: str) -> DataFrame:
+    return engagement.like_latency_profile(_net(spark, source))
+
+
 def creator_return_rate(spark: SparkSession, source: str) -> DataFrame:
     return cohorts.creator_return_rate(_net(spark, source))
 

@@ -7,7 +7,7 @@ like and comment rows since a calendar cutoff before ``as_of``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import DEFAULT_AS_OF, exact_ratio, months_before
@@ -129,3 +129,54 @@ def loyalty_ranking(net: Network, as_of: str = DEFAULT_AS_OF, months: int = 1) -
     return ranked.select("user_id", "username", "total_engagement", "engagement_rank").orderBy(
         "engagement_rank", "user_id"
     )
+
+
+# Age of a like after its post, as (band, upper bound in hours); the last band has no bound.
+LATENCY_BANDS = [
+    ("first hour", 1),
+    ("first day", 24),
+    ("first week", 24 * 7),
+    ("first month", 24 * 30),
+    ("later", None),
+]
+
+
+def like_latency_profile(net: Network) -> DataFrame:
+    """How quickly posts collect their likes: like rows per band of time since the post went up.
+
+    Band 0 holds likes stamped before their post; bands 1.. follow
+    :data:`LATENCY_BANDS`, each from the previous bound (inclusive) to its own
+    (exclusive). Likes without a time, of unknown posts or of posts without a
+    time are left out. share is exact, rounded once to 4 decimals, of all banded
+    likes. Every band appears, with 0 when empty. The like log is counted per
+    (post, time) before the join that finds the post's time.
+    """
+    likes = (
+        net.likes.where(F.col("photo_id").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy("photo_id", "created_at")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    posts = net.photos.where(F.col("id").isNotNull() & F.col("created_at").isNotNull()).select(
+        F.col("id").alias("photo_id"), F.col("created_at").alias("posted_at")
+    )
+    age = F.timestamp_diff("MICROSECOND", F.col("posted_at"), F.col("created_at"))
+    band = F.when(age < 0, F.lit(0))
+    for i, (_, hours) in enumerate(LATENCY_BANDS, start=1):
+        band = band.when(age < F.lit(hours * 3_600_000_000) if hours else F.lit(True), F.lit(i))
+    counted = (
+        likes.join(posts, "photo_id")
+        .groupBy(band.alias("band_order"))
+        .agg(F.sum("rows").alias("like_rows"))
+    )
+    names = [("before post", 0)] + [(name, i) for i, (name, _) in enumerate(LATENCY_BANDS, start=1)]
+    bands = net.spark.createDataFrame(names, "age_band string, band_order int")
+    out = bands.join(counted, "band_order", "left").select(
+        "age_band", "band_order", F.coalesce("like_rows", F.lit(0)).cast("bigint").alias("like_rows")
+    )
+    total = F.sum("like_rows").over(Window.partitionBy(F.lit(1)))
+    return out.select(
+        "age_band",
+        F.col("band_order").cast("bigint").alias("band_order"),
+        "like_rows",
+        exact_ratio(F.col("like_rows"), total, 4).alias("share"),
+    )

@@ -78,3 +78,24 @@ def test_thread_depth_on_built_rows(spark):
         (2, 20, 1, 1, 0, 0, 1.0),
         (3, None, 0, 0, 0, 0, None),
     }
+
+
+def test_like_latency_bands_at_their_bounds(spark):
+    from feedlens.plans.engagement import like_latency_profile
+
+    us = dt.timedelta(microseconds=1)
+    hour = dt.timedelta(hours=1)
+    photos = [(1, 10, T0), (2, 10, None)]
+    offsets = [-us, dt.timedelta(0), hour - us, hour, 24 * hour, 7 * DAY - us, 7 * DAY, 30 * DAY - us, 30 * DAY, 400 * DAY]
+    likes = [(5, 1, T0 + o) for o in offsets] + [(5, 1, None), (5, 2, T0), (5, 99, T0), (6, None, T0)]
+    like_df = spark.createDataFrame(likes, "user_id bigint, photo_id bigint, created_at timestamp_ntz")
+    net = Network.of(spark, photos=_photos(spark, photos), likes=like_df)
+    got = {r.band_order: (r.age_band, r.like_rows, r.share) for r in like_latency_profile(net).collect()}
+    assert got == {
+        0: ("before post", 1, 0.1),
+        1: ("first hour", 2, 0.2),
+        2: ("first day", 1, 0.1),
+        3: ("first week", 2, 0.2),
+        4: ("first month", 2, 0.2),
+        5: ("later", 2, 0.2),
+    }
