@@ -358,6 +358,10 @@ def like_recommendations(spark: SparkSession, source: str) -> DataFrame:
     return recommend.like_recommendations(_net(spark, source))
 
 
+def recommendation_hit_rate(spark: SparkSession, source: str) -> DataFrame:
+    return recommend.recommendation_hit_rate(_net(spark, source))
+
+
 # Approximate answers.
 
 

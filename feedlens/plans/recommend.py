@@ -1,20 +1,25 @@
-"""Post recommendations learned from the like history: more from the creators an account likes.
-
-For an account u, every creator c whose posts u has liked is a source of
-suggestions, weighted by u's affinity to c: the number of distinct posts of c
-that u liked. Suggestions are c's posts that u has not liked yet, never u's own
-posts. They are ordered by affinity, then by the post's popularity (distinct
-likers), then by post id, and the first ``k`` are kept.
-
-The top ``k`` unliked posts of c are always among c's ``k + affinity(u, c)``
-most popular posts, because u has liked exactly ``affinity(u, c)`` of them.
-So each (account, creator) pair asks for exactly those positions of c's
-popularity order, and the candidate set is complete without any cap: the work
-is ``k`` rows per (account, creator) pair plus one row per like. The request is
-an equi-join on (creator, position), so a creator followed by a third of all
-accounts spreads over ``k`` join keys and the adaptive skew-join split, and
-the positions themselves are numbered with a range-partitioned sort that splits
-a creator with a third of all posts over many tasks. The final top ``k`` per
+"""Post recommendations learned from the like history: popular posts, boosted by creator affinity.
+
+Every post has a popularity, its distinct likers. An account's affinity to a
+creator is the number of distinct posts of that creator it liked. A post p by
+creator c is scored for account u as ``likers(p) * (1 + affinity(u, c))``, and
+u gets the ``k`` best-scored posts it has not liked and does not own, ties to
+the smaller post id.
+
+The exact top ``k`` needs no scoring of every account against every post. For
+a fixed creator the score rises with popularity, so the posts of c that can
+make u's list are among c's ``k + affinity(u, c)`` most popular (u liked
+``affinity(u, c)`` of them). A post of a creator u never liked scores its bare
+popularity, and every post scores at least that, so such a post can only make
+the list if it is among the ``k + liked(u) + own(u)`` most popular posts
+overall. The candidates are exactly those positions: ``k`` rows per (account,
+creator) pair and per account, plus one per like and per own post, with no cap.
+
+Positions are asked for by equi-joins on (creator, position) and on the global
+position. Every account asks for the first global positions, so the head of
+the global order, a fixed number of rows, is broadcast, and only the rest is
+shuffled. Positions are numbered with a range-partitioned sort that splits a
+creator with a third of all posts over many tasks. The final top ``k`` per
 account is a ``row_number`` filter that Spark limits per partition before the
 shuffle, so a very active account never brings all its candidates to one task.
 """
@@ -24,25 +29,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions import exact_ratio
 from feedlens.operators import position_in_group
 from feedlens.sources import Network
 
+# Global positions up to this bound are joined by broadcast: each account asks for the first
+# positions, so they are the hot keys, and this many rows of three integers is a fixed size.
+BROADCAST_HEAD = 4096
+
 
 def liked_pairs(net: Network) -> DataFrame:
     """Distinct (user_id, photo_id) pairs of the like log with a known post."""
     return net.likes.where(F.col("photo_id").isNotNull()).select("user_id", "photo_id").distinct()
 
 
-def ranked_posts(net: Network, liked: DataFrame) -> DataFrame:
-    """Posts with a known owner, their distinct likers, and their place in the owner's popularity order."""
+def scored_posts(net: Network, liked: DataFrame) -> DataFrame:
+    """Posts with a known owner, their distinct likers, and their place in the owner's and the global order."""
     posts = net.photos.where(F.col("id").isNotNull() & F.col("user_id").isNotNull()).select(
         F.col("id").alias("photo_id"), F.col("user_id").alias("owner_id")
     )
     likers = liked.groupBy("photo_id").agg(F.count(F.lit(1)).alias("post_likers"))
     scored = posts.join(likers, "photo_id", "left").select(
-        "photo_id", "owner_id", F.coalesce("post_likers", F.lit(0)).cast("bigint").alias("post_likers")
+        "photo_id",
+        "owner_id",
+        F.coalesce("post_likers", F.lit(0)).cast("bigint").alias("post_likers"),
+        F.lit(0).alias("__everyone"),
     )
-    return position_in_group(scored, "owner_id", [("post_likers", True), ("photo_id", False)], "owner_rank")
+    popularity = [("post_likers", True), ("photo_id", False)]
+    in_owner = position_in_group(scored, "owner_id", popularity, "owner_rank")
+    return position_in_group(in_owner, "__everyone", popularity, "global_rank").drop("__everyone")
 
 
 def creator_affinity(liked: DataFrame, posts: DataFrame) -> DataFrame:
@@ -55,33 +70,103 @@ def creator_affinity(liked: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
+def _positions(upto: DataFrame, name: str) -> DataFrame:
+    return F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(upto))).alias(name)
+
+
 def like_recommendations(net: Network, k: int = 10) -> DataFrame:
-    """Up to ``k`` posts per account that has liked others' posts, best first.
+    """Up to ``k`` posts per account that has liked a post, best first.
 
     Columns: user_id, photo_id, owner_id (the creator), creator_likes (the
-    account's affinity to the creator), post_likers (the post's distinct
-    likers) and position 1..k. Accounts whose liked creators have no other
-    posts, and accounts that never liked another's post, get no rows.
+    account's affinity to the creator, 0 if none), post_likers (the post's
+    distinct likers), score and position 1..k.
     """
     liked = liked_pairs(net)
-    posts = ranked_posts(net, liked)
+    posts = scored_posts(net, liked)
     affinity = creator_affinity(liked, posts)
-    wanted = affinity.select(
-        "user_id",
-        "owner_id",
-        "creator_likes",
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("creator_likes") + F.lit(k))).alias("owner_rank"),
+    from_creators = affinity.select(
+        "user_id", "owner_id", (F.col("creator_likes") + F.lit(k)).alias("upto")
+    ).select("user_id", "owner_id", _positions("upto", "owner_rank"))
+    by_creator = from_creators.join(posts.select("owner_id", "owner_rank", "photo_id"), ["owner_id", "owner_rank"])
+
+    own = posts.groupBy(F.col("owner_id").alias("user_id")).agg(F.count(F.lit(1)).alias("own_posts"))
+    accounts = liked.groupBy("user_id").agg(F.count(F.lit(1)).alias("liked_posts")).join(own, "user_id", "left")
+    reach = accounts.select(
+        "user_id", (F.col("liked_posts") + F.coalesce("own_posts", F.lit(0)) + F.lit(k)).alias("upto")
+    ).select("user_id", _positions("upto", "global_rank"))
+    ranked = posts.select("global_rank", "photo_id")
+    head = F.broadcast(ranked.where(F.col("global_rank") <= BROADCAST_HEAD))
+    tail = ranked.where(F.col("global_rank") > BROADCAST_HEAD)
+    overall = reach.where(F.col("global_rank") <= BROADCAST_HEAD).join(head, "global_rank").unionByName(
+        reach.where(F.col("global_rank") > BROADCAST_HEAD).join(tail, "global_rank")
     )
-    candidates = wanted.join(posts, ["owner_id", "owner_rank"]).join(liked, ["user_id", "photo_id"], "left_anti")
-    order = Window.partitionBy("user_id").orderBy(
-        F.col("creator_likes").desc(), F.col("post_likers").desc(), F.col("photo_id")
+
+    candidates = (
+        by_creator.select("user_id", "photo_id")
+        .unionByName(overall.select("user_id", "photo_id"))
+        .distinct()
+        .join(posts.select("photo_id", "owner_id", "post_likers"), "photo_id")
+        .where(F.col("owner_id") != F.col("user_id"))
+        .join(liked, ["user_id", "photo_id"], "left_anti")
+        .join(affinity, ["user_id", "owner_id"], "left")
+        .withColumn("creator_likes", F.coalesce("creator_likes", F.lit(0)).cast("bigint"))
+        .withColumn("score", F.col("post_likers") * (F.col("creator_likes") + F.lit(1)))
     )
-    ranked = candidates.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
-    return ranked.select(
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("photo_id"))
+    top = candidates.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+    return top.select(
         "user_id",
         "photo_id",
         "owner_id",
         "creator_likes",
         "post_likers",
+        F.col("score").cast("bigint").alias("score"),
         F.col("position").cast("bigint").alias("position"),
     )
+
+
+def recommendation_hit_rate(net: Network, k: int = 10) -> DataFrame:
+    """Held-out accuracy of :func:`like_recommendations`, next to a most-liked-posts baseline.
+
+    For every account with at least two distinct liked posts (with a known
+    time), the post it liked last (first like time, then post id) is held out:
+    all its rows for that post are removed, recommendations are made from the
+    rest of the log, and a hit is the held-out post among the account's ``k``
+    recommendations. The baseline hit is the held-out post among the ``k``
+    posts with the most distinct likers in the remaining log (ties to the
+    smaller id). One row: accounts evaluated, accounts that got any
+    recommendation, hits of each, and both hit rates (exact, 4 decimals).
+    """
+    timed = net.likes.where(F.col("photo_id").isNotNull() & F.col("created_at").isNotNull())
+    firsts = timed.groupBy("user_id", "photo_id").agg(F.min("created_at").alias("first_at"))
+    latest = firsts.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("liked_posts"),
+        F.max_by("photo_id", F.struct("first_at", "photo_id")).alias("held_out"),
+    )
+    held = latest.where(F.col("liked_posts") >= 2).select("user_id", F.col("held_out").alias("photo_id"))
+    training = net.likes.join(held, ["user_id", "photo_id"], "left_anti")
+    train_net = Network.of(net.spark, likes=training, photos=net.photos)
+    recs = like_recommendations(train_net, k).select("user_id", "photo_id")
+    recommended = recs.select("user_id").distinct()
+    hits = held.join(recs, ["user_id", "photo_id"], "left_semi")
+    popular = (
+        liked_pairs(train_net)
+        .groupBy("photo_id")
+        .agg(F.count(F.lit(1)).alias("likers"))
+        .orderBy(F.col("likers").desc(), F.col("photo_id"))
+        .limit(k)
+    )
+    # The baseline list holds exactly k rows, so broadcasting it is bounded.
+    popular_hits = held.join(F.broadcast(popular.select("photo_id")), "photo_id", "left_semi")
+    evaluated = held.agg(F.count(F.lit(1)).alias("evaluated")).scalar()
+    with_recs = held.join(recommended, "user_id", "left_semi").agg(F.count(F.lit(1))).scalar()
+    hit_count = hits.agg(F.count(F.lit(1))).scalar()
+    popular_count = popular_hits.agg(F.count(F.lit(1))).scalar()
+    return net.spark.range(1).select(
+        evaluated.cast("bigint").alias("accounts_evaluated"),
+        with_recs.cast("bigint").alias("accounts_with_recommendations"),
+        hit_count.cast("bigint").alias("hits"),
+        popular_count.cast("bigint").alias("popular_hits"),
+        exact_ratio(hit_count, evaluated, 4).alias("hit_rate"),
+        exact_ratio(popular_count, evaluated, 4).alias("popular_hit_rate"),
+    )

@@ -26,14 +26,15 @@ def _brute_force(likes: list[tuple], photos: list[tuple], k: int = 10) -> set[tu
     for u, p in liked:
         if p in owner and owner[p] != u:
             affinity[(u, owner[p])] += 1
-    per_user: dict[int, list[tuple]] = defaultdict(list)
-    for (u, c), n in affinity.items():
-        for p, o in owner.items():
-            if o == c and (u, p) not in liked:
-                per_user[u].append((u, p, c, n, likers.get(p, 0)))
     out = set()
-    for u, rows in per_user.items():
-        rows.sort(key=lambda r: (-r[3], -r[4], r[1]))
+    for u in {u for u, _ in liked}:
+        rows = []
+        for p, c in owner.items():
+            if c == u or (u, p) in liked:
+                continue
+            a = affinity.get((u, c), 0)
+            rows.append((u, p, c, a, likers.get(p, 0), likers.get(p, 0) * (1 + a)))
+        rows.sort(key=lambda r: (-r[5], r[1]))
         out |= {row + (i + 1,) for i, row in enumerate(rows[:k])}
     return out
 
@@ -74,8 +75,9 @@ def test_recommendations_match_brute_force_on_built_rows(spark):
     likes += [(7, p) for p in range(1, 41, 4)]  # account 7 liked every post of creator 101
     got = {tuple(r) for r in like_recommendations(_network(spark, likes, photos)).collect()}
     assert got == _brute_force(likes, photos)
-    # Account 1 liked its own posts only among creator 1's; own posts are never suggested.
+    # Own posts are never suggested, and liked creators lift their posts above equally liked ones.
     assert all(row[2] != row[0] for row in got)
+    assert any(row[3] > 0 for row in got)
 
 
 def test_recommendations_match_brute_force_on_stored_tables(spark, small_dir):
@@ -89,3 +91,14 @@ def test_recommendation_plan_has_no_pair_product_and_limits_before_the_shuffle(s
     plan = jobs.like_recommendations(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_recommendations_with_a_short_broadcast_head(spark, monkeypatch):
+    # Most global positions then go through the shuffled tail instead of the broadcast head.
+    from feedlens.plans import recommend
+
+    monkeypatch.setattr(recommend, "BROADCAST_HEAD", 3)
+    photos = [(p, 100 + p % 5) for p in range(1, 61)]
+    likes = [(u, p) for u in range(1, 30) for p in range(1, 61) if (u * p) % 7 == 0 or p % 11 == 0]
+    got = {tuple(r) for r in recommend.like_recommendations(_network(spark, likes, photos)).collect()}
+    assert got == _brute_force(likes, photos)
