@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import exact_ratio
-from feedlens.operators import position_in_group
+from feedlens.operators import cut, position_in_group
 from feedlens.sources import Network
 
 # Global positions up to this bound are joined by broadcast: each account asks for the first
@@ -143,10 +143,12 @@ def recommendation_hit_rate(net: Network, k: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("liked_posts"),
         F.max_by("photo_id", F.struct("first_at", "photo_id")).alias("held_out"),
     )
-    held = latest.where(F.col("liked_posts") >= 2).select("user_id", F.col("held_out").alias("photo_id"))
+    # One row per account and k per account: both are read several times below, so they are
+    # materialised once instead of being recomputed from the like log for every count.
+    held = cut(latest.where(F.col("liked_posts") >= 2).select("user_id", F.col("held_out").alias("photo_id")))
     training = net.likes.join(held, ["user_id", "photo_id"], "left_anti")
     train_net = Network.of(net.spark, likes=training, photos=net.photos)
-    recs = like_recommendations(train_net, k).select("user_id", "photo_id")
+    recs = cut(like_recommendations(train_net, k).select("user_id", "photo_id"))
     recommended = recs.select("user_id").distinct()
     hits = held.join(recs, ["user_id", "photo_id"], "left_semi")
     popular = (
