@@ -102,3 +102,43 @@ def test_recommendations_with_a_short_broadcast_head(spark, monkeypatch):
     likes = [(u, p) for u in range(1, 30) for p in range(1, 61) if (u * p) % 7 == 0 or p % 11 == 0]
     got = {tuple(r) for r in recommend.like_recommendations(_network(spark, likes, photos)).collect()}
     assert got == _brute_force(likes, photos)
+
+
+def test_hit_rate_matches_brute_force(spark):
+    from feedlens.plans.recommend import recommendation_hit_rate
+
+    photos = [(p, 100 + p % 6) for p in range(1, 50)]
+    rows = []
+    for u in range(1, 40):
+        for j, p in enumerate(range(u % 7 + 1, 50, u % 5 + 2)):
+            rows.append((u, p, T0 + dt.timedelta(hours=u + 3 * j)))
+    rows += [(3, 9, None), (3, 9, T0), (41, 5, T0)]  # a like without time, a repeat, a one-like account
+    like_df = spark.createDataFrame(rows, "user_id bigint, photo_id bigint, created_at timestamp_ntz")
+    photo_df = spark.createDataFrame(
+        [(pid, "u", uid, T0) for pid, uid in photos], "id bigint, image_url string, user_id bigint, created_dat timestamp_ntz"
+    )
+    got = tuple(recommendation_hit_rate(Network.of(spark, likes=like_df, photos=photo_df)).first())
+
+    firsts: dict[tuple[int, int], dt.datetime] = {}
+    for u, p, t in rows:
+        if p is not None and t is not None:
+            firsts[(u, p)] = min(t, firsts.get((u, p), t))
+    per_user = defaultdict(list)
+    for (u, p), t in firsts.items():
+        per_user[u].append((t, p))
+    held = {u: max(v)[1] for u, v in per_user.items() if len(v) >= 2}
+    training = [(u, p) for u, p, _ in rows if held.get(u) != p]
+    recs = _brute_force(training, photos)
+    recommended = {(r[0], r[1]) for r in recs}
+    likers = defaultdict(set)
+    for u, p in training:
+        likers[p].add(u)
+    popular = {p for p, _ in sorted(((p, len(s)) for p, s in likers.items()), key=lambda x: (-x[1], x[0]))[:10]}
+    hits = sum((u, p) in recommended for u, p in held.items())
+    popular_hits = sum(p in popular for p in held.values())
+    with_recs = sum(any(r[0] == u for r in recs) for u in held)
+    n = len(held)
+    assert got == (
+        n, with_recs, hits, popular_hits,
+        int((2 * hits * 10000 + n) // (2 * n)) / 10000, int((2 * popular_hits * 10000 + n) // (2 * n)) / 10000,
+    )
