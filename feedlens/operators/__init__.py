@@ -3,7 +3,7 @@
 from feedlens.operators import graph
 from feedlens.operators.lineage import CheckpointDirMissing, checkpoint_dir, cut, scratch_dir
 from feedlens.operators.sketches import heavy_hitters
-from feedlens.operators.relational import count_rows, dense_rank_by, not_in, position_in_group, rank_by, rows_at_max
+from feedlens.operators.relational import count_rows, dense_rank_by, not_in, position_in_group, position_overall, rank_by, rows_at_max
 
 __all__ = [
     "CheckpointDirMissing",
@@ -15,6 +15,7 @@ __all__ = [
     "heavy_hitters",
     "not_in",
     "position_in_group",
+    "position_overall",
     "rank_by",
     "rows_at_max",
     "scratch_dir",

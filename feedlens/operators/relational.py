@@ -75,6 +75,33 @@ def dense_rank_by(df: DataFrame, keys: Sequence[Key] | str, rank_col: str = "ran
     return _join_on_keys(df, distinct, columns)
 
 
+def _sorted_positions(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` sorted by ``order`` with ``__pos``, each row's 0-based place in that order."""
+    ordered = cut(df.orderBy(*order))
+    row_id = F.monotonically_increasing_id()
+    tagged = ordered.select(
+        "*",
+        F.shiftright(row_id, 33).alias("__part"),
+        row_id.bitwiseAND(F.lit((1 << 33) - 1)).alias("__index"),
+    )
+    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__offset"))
+    # One row per partition of the sorted data: a bounded broadcast.
+    placed = tagged.join(F.broadcast(offsets), "__part").withColumn("__pos", F.col("__offset") + F.col("__index"))
+    return placed.drop("__part", "__index", "__offset")
+
+
+def position_overall(df: DataFrame, keys: Sequence[Key], position_col: str = "position") -> DataFrame:
+    """Add ``position_col``: ``ROW_NUMBER() OVER (ORDER BY keys)`` without moving all rows into one task.
+
+    ``keys`` must order the rows totally. The rows are range-sorted over many
+    tasks and numbered by per-partition offsets, as in :func:`position_in_group`.
+    """
+    placed = _sorted_positions(df, _order(keys))
+    return placed.select(*df.columns, (F.col("__pos") + F.lit(1)).cast("bigint").alias(position_col))
+
+
 def position_in_group(
     df: DataFrame, group: str, keys: Sequence[Key], position_col: str = "position"
 ) -> DataFrame:
@@ -91,18 +118,7 @@ def position_in_group(
     so reading it twice (for the offsets and for the rows) yields the same ids.
     Rows with a NULL group get NULL.
     """
-    ordered = cut(df.orderBy(F.col(group).asc_nulls_last(), *_order(keys)))
-    row_id = F.monotonically_increasing_id()
-    tagged = ordered.select(
-        "*",
-        F.shiftright(row_id, 33).alias("__part"),
-        row_id.bitwiseAND(F.lit((1 << 33) - 1)).alias("__index"),
-    )
-    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
-    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__part", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__offset"))
-    placed = tagged.join(F.broadcast(offsets), "__part").withColumn("__pos", F.col("__offset") + F.col("__index"))
-    placed = placed.drop("__part", "__index", "__offset")
+    placed = _sorted_positions(df, [F.col(group).asc_nulls_last(), *_order(keys)])
     starts = placed.where(F.col(group).isNotNull()).groupBy(group).agg(F.min("__pos").alias("__start"))
     out = placed.join(starts, group, "left")
     position = (F.col("__pos") - F.col("__start") + F.lit(1)).cast("bigint")

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import exact_ratio
-from feedlens.operators import cut, position_in_group
+from feedlens.operators import cut, position_in_group, position_overall
 from feedlens.sources import Network
 
 # Global positions up to this bound are joined by broadcast: each account asks for the first
@@ -53,11 +53,10 @@ def scored_posts(net: Network, liked: DataFrame) -> DataFrame:
         "photo_id",
         "owner_id",
         F.coalesce("post_likers", F.lit(0)).cast("bigint").alias("post_likers"),
-        F.lit(0).alias("__everyone"),
     )
     popularity = [("post_likers", True), ("photo_id", False)]
     in_owner = position_in_group(scored, "owner_id", popularity, "owner_rank")
-    return position_in_group(in_owner, "__everyone", popularity, "global_rank").drop("__everyone")
+    return position_overall(in_owner, popularity, "global_rank")
 
 
 def creator_affinity(liked: DataFrame, posts: DataFrame) -> DataFrame:

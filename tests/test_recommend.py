@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedlens import jobs
-from feedlens.operators import position_in_group
+from feedlens.operators import position_in_group, position_overall
 from feedlens.plans.recommend import like_recommendations
 from feedlens.sources import Network, load_table
 
@@ -64,6 +64,14 @@ def test_position_in_group_matches_row_number_with_a_hot_group(spark):
     )
 
 
+def test_position_overall_matches_row_number(spark):
+    rows = [(i % 13, (i * 7919) % 5000) for i in range(5000)]
+    df = spark.createDataFrame(rows, "score bigint, id bigint").repartition(6)
+    got = position_overall(df, [("score", True), ("id", False)], "pos")
+    want = df.withColumn("pos", F.row_number().over(Window.orderBy(F.col("score").desc(), F.col("id"))))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_recommendations_match_brute_force_on_built_rows(spark):
     photos = [(p, 100 + p % 4) for p in range(1, 41)]  # creators 100..103, ten posts each
     photos += [(41, None), (42, 1), (43, 1)]  # a post without owner; account 1 also posts
