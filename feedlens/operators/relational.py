@@ -76,7 +76,7 @@ def dense_rank_by(df: DataFrame, keys: Sequence[Key] | str, rank_col: str = "ran
 
 
 def _sorted_positions(df: DataFrame, order: list[Column]) -> DataFrame:
-    """``df`` sorted by ``order`` with ``__pos``, each row's 0-based place in that order."""
+    """``df`` sorted by ``order`` with ``__pos``, each row's 0-based place in that order, and ``__part``."""
     ordered = cut(df.orderBy(*order))
     row_id = F.monotonically_increasing_id()
     tagged = ordered.select(
@@ -89,7 +89,7 @@ def _sorted_positions(df: DataFrame, order: list[Column]) -> DataFrame:
     offsets = sizes.select("__part", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__offset"))
     # One row per partition of the sorted data: a bounded broadcast.
     placed = tagged.join(F.broadcast(offsets), "__part").withColumn("__pos", F.col("__offset") + F.col("__index"))
-    return placed.drop("__part", "__index", "__offset")
+    return placed.drop("__index", "__offset")
 
 
 def position_overall(df: DataFrame, keys: Sequence[Key], position_col: str = "position") -> DataFrame:
@@ -116,11 +116,16 @@ def position_in_group(
     inside the partition, and its position in the group is the global position
     minus the group's first one. Row ids are reproducible from the checkpoint,
     so reading it twice (for the offsets and for the rows) yields the same ids.
+    The group's first position is joined back by (group, partition), so even
+    the largest group meets the join as one key per partition it spans.
     Rows with a NULL group get NULL.
     """
     placed = _sorted_positions(df, [F.col(group).asc_nulls_last(), *_order(keys)])
-    starts = placed.where(F.col(group).isNotNull()).groupBy(group).agg(F.min("__pos").alias("__start"))
-    out = placed.join(starts, group, "left")
+    # At most one row per (group, partition): groups plus partitions rows in all.
+    firsts = placed.where(F.col(group).isNotNull()).groupBy(group, "__part").agg(F.min("__pos").alias("__first"))
+    starts = firsts.groupBy(group).agg(F.min("__first").alias("__start"))
+    by_part = firsts.join(starts, group).select(group, "__part", "__start")
+    out = placed.join(by_part, [group, "__part"], "left")
     position = (F.col("__pos") - F.col("__start") + F.lit(1)).cast("bigint")
     return out.select(*df.columns, position.alias(position_col))
 
