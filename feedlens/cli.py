@@ -1,7 +1,11 @@
 """Command line: ``python -m feedlens <command> ...`` or the same module under ``spark-submit``.
 
 Commands:
-  run NAME --source DIR [--out PATH]       run one job; write its result to PATH (which must not exist)
+  run NAME --source DIR [--out PATH] [--as-of TS]
+                                           run one job; write its result to PATH (which must not exist)
+  clean-likes --source DIR --out PATH --quarantine PATH [--as-of TS]
+                                           write valid and held-back likes; print rows per reason
+  relabel --source DIR --out PATH          write the relabelled interaction log; print the changed rows
   report objective|subjective --source DIR --out DIR [--as-of TS]
                                            answer a question set in one job and print the manifest
   snapshot --source DIR --table PATH [--day YYYY-MM-DD ...]
@@ -12,12 +16,12 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
 from feedlens import jobs
-from feedlens.functions import DEFAULT_AS_OF
-from feedlens.plans import reports, snapshots
+from feedlens.plans import cleaning, quality, reports, snapshots
 from feedlens.sources import Network
 from feedlens.sources.sinks import write_new
 
@@ -26,6 +30,10 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("feedlens").config("spark.sql.session.timeZone", "UTC").getOrCreate()
 
 
+def _now() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="feedlens", description="Engagement analytics over a photo-sharing network.")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -34,12 +42,23 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("name")
     run.add_argument("--source", required=True)
     run.add_argument("--out")
+    run.add_argument("--as-of", help="reporting time; the current time if left out")
+
+    clean = sub.add_parser("clean-likes", help="split likes into valid and held-back rows")
+    clean.add_argument("--source", required=True)
+    clean.add_argument("--out", required=True)
+    clean.add_argument("--quarantine", required=True)
+    clean.add_argument("--as-of", help="reporting time; the current time if left out")
+
+    relabel = sub.add_parser("relabel", help="rename the engagement type Like to Heart")
+    relabel.add_argument("--source", required=True)
+    relabel.add_argument("--out", required=True)
 
     report = sub.add_parser("report", help="answer a question set and write every result")
     report.add_argument("which", choices=["objective", "subjective"])
     report.add_argument("--source", required=True)
     report.add_argument("--out", required=True)
-    report.add_argument("--as-of", default=DEFAULT_AS_OF)
+    report.add_argument("--as-of", help="reporting time; the current time if left out")
 
     snap = sub.add_parser("snapshot", help="(re)build days of the daily engagement table")
     snap.add_argument("--source", required=True)
@@ -49,15 +68,24 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = _session()
     if args.command == "run":
-        df = getattr(jobs, args.name)(spark, args.source)
+        job = getattr(jobs, args.name)
+        timed = {"as_of": args.as_of or _now()} if "as_of" in signature(job).parameters else {}
+        df = job(spark, args.source, **timed)
         if args.out:
             write_new(df, args.out)
             print(f"wrote {args.name} to {args.out}")
         else:
             df.show(20, truncate=False)
+    elif args.command == "clean-likes":
+        net = Network.load(spark, args.source)
+        cleaning.write_clean_likes(net, args.out, args.quarantine, args.as_of or _now()).show(truncate=False)
+    elif args.command == "relabel":
+        net = Network.load(spark, args.source)
+        write_new(quality.relabel_interactions(net), args.out)
+        print(f"changed {quality.relabelled_rows(net).first()[0]} rows")
     elif args.command == "report":
         build = reports.objective_report if args.which == "objective" else reports.subjective_report
-        build(spark, args.source, args.out, args.as_of).show(50, truncate=False)
+        build(spark, args.source, args.out, args.as_of or _now()).show(50, truncate=False)
     else:
         run_id = snapshots.write_daily_snapshot(Network.load(spark, args.source), args.table, args.day)
         print(f"wrote run {run_id} to {args.table}")

@@ -112,8 +112,8 @@ def orphan_audit(spark: SparkSession, source: str) -> DataFrame:
     return quality.orphan_audit(_net(spark, source))
 
 
-def event_time_audit(spark: SparkSession, source: str) -> DataFrame:
-    return quality.event_time_audit(_net(spark, source), DEFAULT_AS_OF)
+def event_time_audit(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return quality.event_time_audit(_net(spark, source), as_of)
 
 
 def self_engagement_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -144,8 +144,8 @@ def dedupe_interactions(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.dedupe_interactions(_net(spark, source))
 
 
-def quarantine_likes(spark: SparkSession, source: str) -> DataFrame:
-    return cleaning.quarantine_likes(_net(spark, source), DEFAULT_AS_OF)
+def quarantine_likes(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return cleaning.quarantine_likes(_net(spark, source), as_of)
 
 
 # Shared measures.
@@ -159,8 +159,8 @@ def post_audience(spark: SparkSession, source: str) -> DataFrame:
     return measures.post_audience(_net(spark, source))
 
 
-def received_counts(spark: SparkSession, source: str) -> DataFrame:
-    return measures.received_counts(_net(spark, source), DEFAULT_AS_OF, 1)
+def received_counts(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return measures.received_counts(_net(spark, source), as_of, 1)
 
 
 def activity_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -194,12 +194,12 @@ def user_contributions(spark: SparkSession, source: str) -> DataFrame:
     return activity.user_contributions(_net(spark, source))
 
 
-def inactive_users(spark: SparkSession, source: str) -> DataFrame:
-    return activity.inactive_users(_net(spark, source), DEFAULT_AS_OF, 3)
+def inactive_users(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return activity.inactive_users(_net(spark, source), as_of, 3)
 
 
-def last_activity_all(spark: SparkSession, source: str) -> DataFrame:
-    return activity.last_activity_all(_net(spark, source), DEFAULT_AS_OF)
+def last_activity_all(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return activity.last_activity_all(_net(spark, source), as_of)
 
 
 def most_active_users(spark: SparkSession, source: str) -> DataFrame:
@@ -225,16 +225,16 @@ def engagement_per_post(spark: SparkSession, source: str) -> DataFrame:
     return engagement.engagement_per_post(_net(spark, source))
 
 
-def recent_engagement_ranking(spark: SparkSession, source: str) -> DataFrame:
-    return engagement.recent_engagement_ranking(_net(spark, source), DEFAULT_AS_OF, 1)
+def recent_engagement_ranking(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return engagement.recent_engagement_ranking(_net(spark, source), as_of, 1)
 
 
-def recent_engagement_bounded(spark: SparkSession, source: str) -> DataFrame:
-    return engagement.recent_engagement_bounded(_net(spark, source), DEFAULT_AS_OF, 1)
+def recent_engagement_bounded(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return engagement.recent_engagement_bounded(_net(spark, source), as_of, 1)
 
 
-def loyalty_ranking(spark: SparkSession, source: str) -> DataFrame:
-    return engagement.loyalty_ranking(_net(spark, source), DEFAULT_AS_OF, 1)
+def loyalty_ranking(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return engagement.loyalty_ranking(_net(spark, source), as_of, 1)
 
 
 # Hashtags.

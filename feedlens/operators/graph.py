@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from feedlens.operators.lineage import cut
 
 
+class NotConverged(RuntimeError):
+    """An iteration reached its limit of rounds before its result was final."""
+
+
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -64,6 +68,8 @@ def pagerank(
         ranks = current
         if moved is None or moved < tolerance:
             break
+    else:
+        raise NotConverged(f"scores still move by {moved:.2g} after {max_rounds} rounds")
     total = ranks.agg(F.sum("x")).scalar()
     return ranks.select("node", (F.col("x") / total).alias("pagerank"))
 
@@ -110,6 +116,8 @@ def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
         edges = updated
         if stable:
             break
+    else:
+        raise NotConverged(f"components still change after {max_rounds} rounds")
     members = edges.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     roots = edges.select(F.col("lo").alias("node")).distinct().join(
         members.select("node"), "node", "left_anti"

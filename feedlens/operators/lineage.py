@@ -39,3 +39,14 @@ def cut(df: DataFrame) -> DataFrame:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint folder for a job's own outputs."""
     return f"{checkpoint_dir(spark).rstrip('/')}/feedlens/{name}-{uuid.uuid4().hex}"
+
+
+def landed(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder under the checkpoint folder and read back.
+
+    Unlike a checkpoint, the files have no partitioning that a later join could
+    rely on, so adaptive execution may split the join's hot keys.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import DEFAULT_AS_OF, ntz
+from feedlens.operators.lineage import landed
 from feedlens.sources import Network
+from feedlens.sources.sinks import write_new
 
 
 def dedupe_likes(net: Network) -> DataFrame:
@@ -59,21 +61,24 @@ def quarantine_likes(net: Network, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every like row with the first reason it is held back, or ``valid``.
 
     Of n identical rows, the one with the smallest row id stays and n - 1 are
-    ``repeat``. The smallest id per distinct row is a grouped minimum and is
-    joined back on the row's values, so a row copied very many times is split
-    across tasks by the adaptive skew-join handling instead of being numbered
-    inside one task.
+    ``repeat``. Rows are numbered once and written, so both readers see the same
+    ids. The tables joined to them are written as well: each join then shuffles
+    both of its sides, which lets adaptive execution split a viral post or a
+    row copied very many times over several tasks.
     """
-    likes = net.likes.select("user_id", "photo_id", "created_at").withColumn("row_id", F.monotonically_increasing_id())
+    likes = landed(net.likes.select("user_id", "photo_id", "created_at").withColumn("row_id", F.monotonically_increasing_id()), "likes")
     users = net.users.select(F.col("id").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
+    users = landed(users.withColumn("known_user", F.lit(True)), "known-users")
     posts = net.photos.select(F.col("id").alias("photo_id")).where(F.col("photo_id").isNotNull()).distinct()
+    posts = landed(posts.withColumn("known_photo", F.lit(True)), "known-posts")
     flagged = (
-        likes.join(users.withColumn("known_user", F.lit(True)), "user_id", "left")
-        .join(posts.withColumn("known_photo", F.lit(True)), "photo_id", "left")
+        likes.join(users, "user_id", "left")
+        .join(posts, "photo_id", "left")
     )
     complete = F.col("user_id").isNotNull() & F.col("photo_id").isNotNull() & F.col("created_at").isNotNull()
     keys = ["user_id", "photo_id", "created_at"]
     firsts = likes.where(complete).groupBy(*keys).agg(F.min("row_id").alias("first_id"))
+    firsts = landed(firsts, "first-likes")
     marked = flagged.join(firsts, keys, "left")
     reason = (
         F.when(F.col("user_id").isNull(), "null_user")
@@ -91,3 +96,14 @@ def quarantine_likes(net: Network, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 def reason_counts(split: DataFrame) -> DataFrame:
     """Rows per reason of a :func:`quarantine_likes` result."""
     return split.groupBy("reason").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+def write_clean_likes(net: Network, clean: str, quarantine: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Write valid likes to ``clean`` and all others, with their reason, to ``quarantine``; returns rows per reason.
+
+    Both are new folders.
+    """
+    split = landed(quarantine_likes(net, as_of), "quarantine")
+    write_new(split.where("reason = 'valid'").drop("reason"), clean)
+    write_new(split.where("reason <> 'valid'"), quarantine)
+    return reason_counts(split)

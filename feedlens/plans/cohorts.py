@@ -48,13 +48,12 @@ def retention_cohorts(net: Network) -> DataFrame:
     )
     last_month = monthly.agg(F.max("month")).scalar()
     cohorts = users.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    grid = cohorts.select(
+    # A cohort later than all activity has no months to report.
+    grid = cohorts.where(F.col("cohort_month") <= last_month).select(
         "cohort_month",
         "cohort_size",
-        F.explode(
-            F.sequence(F.lit(0), F.greatest(F.months_between(last_month, F.col("cohort_month")).cast("int"), F.lit(-1)))
-        ).alias("month_offset"),
-    ).where(F.col("month_offset") >= 0)
+        F.explode(F.sequence(F.lit(0), F.months_between(last_month, F.col("cohort_month")).cast("int"))).alias("month_offset"),
+    )
     active_months = (
         monthly.where(F.col("user_id").isNotNull())
         .join(users, "user_id", "inner")

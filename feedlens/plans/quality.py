@@ -41,14 +41,14 @@ def null_audit_table(net: Network, name: str) -> DataFrame:
 
 
 def duplicate_audit(net: Network) -> DataFrame:
-    """Per table: stored rows, rows repeating another exactly, and natural keys held by several rows.
+    """Per table: stored rows, rows repeating another in every stored column, and natural keys held by several rows.
 
     One chain per table: count identical rows, roll those counts up to the
     natural key, then total; each table is scanned once.
     """
     parts = []
     for name, key in NATURAL_KEYS.items():
-        df = net.table(name).select(*[c for c, _ in SCHEMAS[name]])
+        df = net.table(name)
         copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         per_key = copies.groupBy(*key).agg(F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("repeats"))
         totals = per_key.agg(

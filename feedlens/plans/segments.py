@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.operators import cut
+from feedlens.operators.graph import NotConverged
 from feedlens.plans.activity import user_profile
 from feedlens.sources import Network
 
@@ -30,14 +32,17 @@ FEATURES = [
 ]
 
 
-def user_segments_kmeans(net: Network, k: int = 5, seed: int = 7, max_iter: int = 30) -> DataFrame:
+def user_segments_kmeans(net: Network, k: int = 5, seed: int = 7, max_iter: int = 300) -> DataFrame:
     """Every account with a segment number 0..k-1, its distance to the centre, and its profile counts."""
-    profile = user_profile(net).select("user_id", *FEATURES)
+    # Scaling, clustering and the result each read the profile, so it is computed once.
+    profile = cut(user_profile(net).select("user_id", *FEATURES))
     logged = profile.select("user_id", *FEATURES, *[F.log1p(F.col(c)).alias(f"log_{c}") for c in FEATURES])
     assembled = VectorAssembler(inputCols=[f"log_{c}" for c in FEATURES], outputCol="raw").transform(logged)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="segment").fit(scaled)
+    if model.summary.numIter >= max_iter:
+        raise NotConverged(f"segments still change after {max_iter} iterations")
     assigned = model.transform(scaled)
     centres = model.clusterCenters()
     centre_of = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])

@@ -9,7 +9,6 @@ every table uses the same name.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -67,16 +66,13 @@ def struct_type(name: str) -> T.StructType:
     return T.StructType([T.StructField(c, _TYPES[t], True) for c, t in SCHEMAS[name]])
 
 
-def table_path(source: str, name: str) -> str:
-    """Location of table ``name`` under ``source``: ``name.parquet`` or a ``name`` folder."""
+def table_path(spark: SparkSession, source: str, name: str) -> str:
+    """Location of table ``name`` under ``source``: ``name.parquet`` or a ``name`` folder, on any file system Spark reads."""
     base = source.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    if "://" in base and not base.startswith("file:"):
-        return candidate
-    local = base[len("file:"):] if base.startswith("file:") else base
-    if os.path.exists(f"{local}/{name}.parquet") or not os.path.exists(f"{local}/{name}"):
-        return candidate
-    return f"{base}/{name}"
+    candidate, folder = f"{base}/{name}.parquet", f"{base}/{name}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(base).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return folder if not files.exists(path(candidate)) and files.exists(path(folder)) else candidate
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -104,7 +100,7 @@ def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read table ``name`` stored under ``source`` whole, with its declared schema."""
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name}")
-    return conform(spark.read.parquet(table_path(source, name)), name)
+    return conform(spark.read.parquet(table_path(spark, source, name)), name)
 
 
 @dataclass

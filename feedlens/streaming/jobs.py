@@ -30,7 +30,7 @@ def stream_source(spark: SparkSession, source: str, name: str, max_files_per_tri
 
     A table stored as one file is streamed through a glob that matches only it.
     """
-    path = table_path(source, name)
+    path = table_path(spark, source, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
