@@ -10,6 +10,8 @@ Commands:
                                            answer a question set in one job and print the manifest
   snapshot --source DIR --table PATH [--day YYYY-MM-DD ...]
                                            (re)build days of the daily engagement table
+  stream NAME --source DIR --table PATH --checkpoint PATH
+                                           add the rows that arrived since the last call with these folders
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from feedlens import jobs
 from feedlens.plans import cleaning, quality, reports, snapshots
 from feedlens.sources import Network
 from feedlens.sources.sinks import write_new
+from feedlens.streaming.jobs import STREAMS
 
 
 def _session() -> SparkSession:
@@ -65,6 +68,12 @@ def main(argv: list[str] | None = None) -> int:
     snap.add_argument("--table", required=True)
     snap.add_argument("--day", action="append", type=dt.date.fromisoformat)
 
+    stream = sub.add_parser("stream", help="take in the rows that arrived since the last call")
+    stream.add_argument("name", choices=sorted(STREAMS))
+    stream.add_argument("--source", required=True)
+    stream.add_argument("--table", required=True)
+    stream.add_argument("--checkpoint", required=True)
+
     args = parser.parse_args(argv)
     spark = _session()
     if args.command == "run":
@@ -86,6 +95,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "report":
         build = reports.objective_report if args.which == "objective" else reports.subjective_report
         build(spark, args.source, args.out, args.as_of or _now()).show(50, truncate=False)
+    elif args.command == "stream":
+        STREAMS[args.name](spark, args.source, args.table, args.checkpoint).show(20, truncate=False)
     else:
         run_id = snapshots.write_daily_snapshot(Network.load(spark, args.source), args.table, args.day)
         print(f"wrote run {run_id} to {args.table}")

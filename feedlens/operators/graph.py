@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.lineage import cut
+from feedlens.operators.lineage import cut, landed
 
 
 class NotConverged(RuntimeError):
@@ -85,7 +85,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
         edges.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
     )
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    # Read back from files, the minima have no partitioning, so the join can split a large component's root.
+    smallest = landed(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "smallest-neighbours")
     linked = both.where(F.col("v") > F.col("u")).join(smallest, "u")
     return linked.select(F.least("v", "m").alias("lo"), F.greatest("v", "m").alias("hi")).distinct()
 

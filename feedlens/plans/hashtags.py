@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import exact_ratio, fold_tag_name, month_start, scaled_round
 from feedlens.operators import dense_rank_by, rows_at_max
+from feedlens.operators.lineage import landed
 from feedlens.plans.measures import post_engagement
 from feedlens.sources import Network
 
@@ -100,6 +101,8 @@ def best_tags_per_user(net: Network) -> DataFrame:
         .join(commented, "photo_id", "left_semi")
         .join(posts, "photo_id", "inner")
     )
+    # Read back from files, the links have no partitioning, so a viral post's likers can be split below.
+    links = landed(links.select("photo_id", "user_id", "tag_id"), "creator-tags")
     keys = links.select("user_id", "tag_id").distinct()
 
     def people(events: DataFrame, name: str) -> DataFrame:

@@ -5,8 +5,8 @@ The factual set covers null audits, activity, tags, rankings and follow-backs
 inactivity, tag engagement, most active accounts, influencers, segments,
 ambassadors and the relabelled interaction log (eight result sets). One
 ``as_of`` is fixed for the whole run. Each result goes to
-``<out>/<result_name>/run=<run id>``; readers take the newest committed run,
-so a rerun replaces what is read and never appends to it. Measures several
+``<out>/<result_name>/run=<run id>``. The manifest is written last, and readers
+take only runs it names, so a rerun replaces all results at once. Measures several
 questions share (engagement and audience per post, activity per account) are
 materialised once per run instead of being recomputed from the event logs.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from feedlens.functions import DEFAULT_AS_OF
 from feedlens.plans import activity, engagement, follows, hashtags, quality
 from feedlens.sources import Network
-from feedlens.sources.sinks import new_run_id, read_latest, write_run
+from feedlens.sources.sinks import new_run_id, record, write_run
 
 Result = Callable[[Network, str], DataFrame]
 
@@ -82,7 +82,9 @@ def run_report(
         )
         for question, name, path in written
     ]
-    return reduce(DataFrame.unionByName, counts)
+    manifest = f"{out.rstrip('/')}/manifest"
+    record(reduce(DataFrame.unionByName, counts).withColumn("run", F.lit(run)), manifest)
+    return spark.read.parquet(manifest).where(F.col("run") == run).drop("run")
 
 
 def objective_report(spark: SparkSession, source: str, out: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -96,5 +98,9 @@ def subjective_report(spark: SparkSession, source: str, out: str, as_of: str = D
 
 
 def read_result(spark: SparkSession, out: str, result_name: str) -> DataFrame:
-    """A result set as of the newest committed run of a report."""
-    return read_latest(spark, f"{out.rstrip('/')}/{result_name}")
+    """A result set as of the newest finished report that holds it."""
+    root = out.rstrip("/")
+    run = spark.read.parquet(f"{root}/manifest").where(F.col("result_name") == result_name).agg(F.max("run")).first()[0]
+    if run is None:
+        raise FileNotFoundError(f"no finished report under {out} holds {result_name}")
+    return spark.read.parquet(f"{root}/{result_name}/run={run}")

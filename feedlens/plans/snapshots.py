@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.sources import Network
-from feedlens.sources.sinks import is_committed, list_folders, new_run_id, write_new
+from feedlens.sources.sinks import is_committed, list_folders, new_run_id, record, write_new
 
 # Daily engagement snapshot.
 
@@ -64,25 +64,35 @@ def daily_engagement(net: Network, days: Iterable[dt.date] | None = None) -> Dat
     )
 
 
+SNAPSHOT_ROWS = "user_id bigint, likes_received bigint, comments_received bigint, likers bigint, day date, run string"
+
+
 def write_daily_snapshot(net: Network, table: str, days: Iterable[dt.date] | None = None) -> str:
     """(Re)build the given days, or all, as a new run under each day's partition; returns the run id.
 
-    Rows are clustered by day before the write (a rebalance, which adaptive
-    execution splits further for an unusually heavy day), so each day gets few
-    files instead of one per task.
+    The run counts once ``<table>/runs`` records the days it rebuilt (NULL: all
+    of them), so a day left without events loses its old rows, and readers never
+    see a run that stopped half-way. Rows are clustered by day before the write
+    (a rebalance, which adaptive execution splits further for an unusually heavy
+    day), so each day gets few files instead of one per task.
     """
-    run = new_run_id()
-    rows = daily_engagement(net, days).withColumn("run", F.lit(run)).hint("rebalance", "day")
-    rows.write.partitionBy("day", "run").mode("append").parquet(table)
+    run, days = new_run_id(), None if days is None else sorted(set(days))
+    if days != []:
+        rows = daily_engagement(net, days).withColumn("run", F.lit(run)).hint("rebalance", "day")
+        rows.write.partitionBy("day", "run").mode("append").parquet(f"{table}/rows")
+        spark = net.likes.sparkSession
+        record(spark.createDataFrame([(run, day) for day in days or [None]], "run string, day date"), f"{table}/runs")
     return run
 
 
 def read_daily_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    """The snapshot as readers see it: for every day, its newest run."""
-    stored = spark.read.parquet(table)
-    newest = stored.groupBy("day").agg(F.max("run").alias("run"))
-    return stored.join(newest, ["day", "run"], "left_semi").select(
-        F.col("day").cast("date").alias("day"), "user_id", "likes_received", "comments_received", "likers"
+    """The snapshot as readers see it: for every day, the newest recorded run that rebuilt it."""
+    runs = spark.read.schema("run string, day date").parquet(f"{table}/runs")
+    whole = runs.where("day IS NULL").agg(F.max("run")).first()[0]
+    newest = runs.where("day IS NOT NULL").groupBy("day").agg(F.max("run").alias("newest"))
+    stored = spark.read.schema(SNAPSHOT_ROWS).parquet(f"{table}/rows").join(newest, "day", "left")
+    return stored.where(F.col("run") == F.greatest("newest", F.lit(whole).cast("string"))).select(
+        "day", "user_id", "likes_received", "comments_received", "likers"
     )
 
 

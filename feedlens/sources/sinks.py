@@ -1,10 +1,10 @@
 """Writing results without ever overwriting or removing earlier files.
 
 Every write lands in a new folder named by a run id that sorts by time
-(``run=<utc timestamp>-<random>``); readers take the newest run that
-committed (holds ``_SUCCESS``). A rerun therefore replaces what readers see
-while the earlier files stay untouched, and a run that stopped half-way is
-simply never read.
+(``run=<utc timestamp>-<random>``). Once all its files are there, a run is
+recorded in a small log table, and readers take the newest recorded run. A
+rerun therefore replaces what readers see while the earlier files stay
+untouched, and a run that stopped half-way is simply never read.
 """
 
 from __future__ import annotations
@@ -52,18 +52,6 @@ def write_run(df: DataFrame, root: str, run_id: str) -> str:
     return write_new(df, f"{root.rstrip('/')}/run={run_id}")
 
 
-def latest_run(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest committed run under ``root``, if any."""
-    for name in reversed(list_folders(spark, root)):
-        path = f"{root.rstrip('/')}/{name}"
-        if name.startswith("run=") and is_committed(spark, path):
-            return path
-    return None
-
-
-def read_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed run under ``root``."""
-    path = latest_run(spark, root)
-    if path is None:
-        raise FileNotFoundError(f"no committed run under {root}")
-    return spark.read.parquet(path)
+def record(df: DataFrame, log: str) -> None:
+    """Append the few rows of ``df`` to the table ``log`` as one file, which appears whole or not at all."""
+    df.coalesce(1).write.mode("append").parquet(log)

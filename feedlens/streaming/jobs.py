@@ -13,17 +13,21 @@ restarts, and the file sink's commit log writes each batch once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions import equals_ignoring_case_accents
 from feedlens.sources import load_table, table_path
-from feedlens.streaming.ledger import read_committed, write_batch_once
+from feedlens.streaming.ledger import merge_batches, read_committed, write_batch_once
 
 # Sessions end after this many quiet minutes.
 SESSION_GAP_MINUTES = 30
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def stream_source(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` under ``source`` read as a stream of its files, with the stored schema.
@@ -40,12 +44,22 @@ def stream_source(spark: SparkSession, source: str, name: str, max_files_per_tri
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, checkpoint: str, handler) -> None:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, checkpoint: str, sink: str, schema: T.StructType, partials: Step, combine: Step) -> None:
+    """Land each batch's partials once, and combine those of earlier batches from time to time."""
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(partials(batch), sink, batch_id)
+        merge_batches(batch.sparkSession, sink, batch_id, schema, combine)
+
+    writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 
 
+def _summed(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy(*keys).agg(F.sum("rows").alias("rows"))
+
+
 # Hourly likes per post.
 
 HOURLY_PARTIAL = T.StructType(
@@ -80,7 +94,7 @@ def run_hourly_post_likes(
 ) -> DataFrame:
     """Stream the like log into per-batch hourly partials under ``sink``; return the merged table."""
     stream = stream_source(spark, source, "likes", max_files_per_trigger)
-    _run(stream, checkpoint, lambda df, batch_id: write_batch_once(hourly_partials(df), sink, batch_id))
+    _run(stream, checkpoint, sink, HOURLY_PARTIAL, hourly_partials, lambda parts: _summed(parts, "photo_id", "hour_start", "user_id"))
     return hourly_post_likes_table(spark, sink)
 
 
@@ -129,7 +143,14 @@ def run_trending_tags(
     known = tags.select(F.col("id").alias("tag_id")).where(F.col("tag_id").isNotNull()).distinct()
     links = load_table(spark, source, "photo_tags").select("photo_id", "tag_id").distinct().join(known, "tag_id", "left_semi")
     stream = stream_source(spark, source, "likes", max_files_per_trigger)
-    _run(stream, checkpoint, lambda df, batch_id: write_batch_once(trending_partials(df, links), sink, batch_id))
+    _run(
+        stream,
+        checkpoint,
+        sink,
+        TRENDING_PARTIAL,
+        lambda batch: trending_partials(batch, links),
+        lambda parts: _summed(parts, "tag_id", "window_start", "user_id"),
+    )
     return trending_tags_table(spark, sink, tags)
 
 
@@ -164,6 +185,15 @@ def session_partials(batch: DataFrame) -> DataFrame:
     )
 
 
+def _merged_buckets(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("user_id", "bucket").agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("likes").alias("likes"),
+        F.sum("comments").alias("comments"),
+    )
+
+
 def sessions_from_partials(parts: DataFrame) -> DataFrame:
     """Sessions per account: a new one starts when 30 or more minutes passed since the last event.
 
@@ -172,12 +202,7 @@ def sessions_from_partials(parts: DataFrame) -> DataFrame:
     account contributes at most one row per bucket, so the per-account window
     is bounded by the time span covered, not by how many events it has.
     """
-    buckets = parts.groupBy("user_id", "bucket").agg(
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.sum("likes").alias("likes"),
-        F.sum("comments").alias("comments"),
-    )
+    buckets = _merged_buckets(parts)
     order = Window.partitionBy("user_id").orderBy("bucket")
     previous_bucket = F.lag("bucket").over(order)
     gap = F.timestamp_diff("MICROSECOND", F.lag("last_at").over(order), F.col("first_at"))
@@ -209,7 +234,7 @@ def run_user_sessions(
         "user_id", "created_at", F.lit("comment").alias("kind")
     )
     stream = likes.unionByName(comments)
-    _run(stream, checkpoint, lambda df, batch_id: write_batch_once(session_partials(df), sink, batch_id))
+    _run(stream, checkpoint, sink, SESSION_PARTIAL, session_partials, _merged_buckets)
     return user_sessions_table(spark, sink)
 
 
@@ -239,3 +264,12 @@ def run_dedupe_interactions(
     )
     query.awaitTermination()
     return spark.read.parquet(sink)
+
+
+#: Streams by name; each takes (spark, source, table folder, checkpoint folder) and goes on where it stopped.
+STREAMS = {
+    "hourly-post-likes": run_hourly_post_likes,
+    "trending-tags": run_trending_tags,
+    "user-sessions": run_user_sessions,
+    "dedupe-interactions": run_dedupe_interactions,
+}

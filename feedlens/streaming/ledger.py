@@ -11,10 +11,14 @@ ever overwritten or removed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: Batches, or merged folders of one width, that are combined into one folder.
+MERGE_EVERY = 16
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -44,16 +48,46 @@ def committed_attempt(spark: SparkSession, root: str, batch_id: int) -> str | No
     return None
 
 
-def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
-    """For each batch id under ``root``, the path of one committed attempt."""
-    chosen: dict[int, str] = {}
-    for batch in _children(spark, root):
-        if batch.startswith("batch="):
-            batch_id = int(batch.split("=", 1)[1])
-            path = committed_attempt(spark, root, batch_id)
-            if path is not None:
-                chosen[batch_id] = path
-    return chosen
+def committed_parts(spark: SparkSession, root: str, low: int = 0, high: int | None = None) -> list[str]:
+    """Folders that together hold each committed batch from ``low`` to ``high`` once, merged ones first."""
+    spans, batches = [], []
+    for name in _children(spark, root):
+        kind, _, rest = name.partition("=")
+        if kind == "merged":
+            first, last, _ = rest.split("-")
+            spans.append((int(first), int(last), name))
+        elif kind == "batch":
+            batches.append(int(rest))
+    chosen: list[tuple[int, int, str]] = []
+
+    def wanted(first: int, last: int) -> bool:
+        inside = first >= low and (high is None or last <= high)
+        return inside and not any(a <= first <= b for a, b, _ in chosen)
+
+    # Merged spans are nested or apart, so the widest ones come first and cover the others.
+    for first, last, name in sorted(spans, key=lambda span: span[0] - span[1]):
+        if wanted(first, last) and _committed(spark, f"{root}/{name}"):
+            chosen.append((first, last, f"{root}/{name}"))
+    single = [committed_attempt(spark, root, b) for b in sorted(batches) if wanted(b, b)]
+    return [path for _, _, path in chosen] + [path for path in single if path]
+
+
+def merge_batches(
+    spark: SparkSession, root: str, batch_id: int, schema: T.StructType, combine: Callable[[DataFrame], DataFrame], every: int = MERGE_EVERY
+) -> None:
+    """After every ``every``-th batch, combine the last ``every`` into one folder, and likewise merged folders.
+
+    Readers open at most ``every`` folders of each width, and a row is
+    rewritten once per width. The batches' own folders stay.
+    """
+    width = every
+    while (batch_id + 1) % width == 0:
+        low = batch_id + 1 - width
+        parts = committed_parts(spark, root, low, batch_id)
+        if len(parts) > 1:
+            combined = combine(spark.read.schema(schema).parquet(*parts))
+            combined.write.parquet(f"{root}/merged={low}-{batch_id}-{uuid.uuid4().hex}")
+        width *= every
 
 
 def write_batch_once(df: DataFrame, root: str, batch_id: int) -> bool:
@@ -65,8 +99,8 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int) -> bool:
 
 
 def read_committed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All committed batches under ``root`` as one DataFrame, one attempt per batch."""
-    paths = list(committed_attempts(spark, root).values())
+    """All committed batches under ``root`` as one DataFrame, each batch once."""
+    paths = committed_parts(spark, root)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
