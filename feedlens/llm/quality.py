@@ -24,11 +24,13 @@ from feedlens.llm.text import groups, string_bytes, words
 
 #: Hashed terms, dimensions of the latent space, and neighbours that vote.
 TERMS, DIMENSIONS, NEIGHBOURS = 2048, 64, 15
+#: Further directions and steps that make the search for the latent space exact enough.
+SPARE, STEPS = 32, 25
 #: Further terms that all stand for repeated words, so that repetition weighs as much as many trigrams.
 MARKS = 64
 #: Labelled documents to learn from, and the longest text among them in characters.
 LABELLED, LONGEST = 5000, 50_000
-#: Documents compared with the labelled ones at once.
+#: Documents whose terms are counted, and that are compared with the labelled ones, at once.
 BLOCK = 256
 
 
@@ -59,27 +61,58 @@ def term_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return counts
 
 
+def _counted(column: pa.Array) -> Iterator[np.ndarray]:
+    """Term counts of a text column, a bounded number of texts and bytes at a time."""
+    data, offsets = string_bytes(column)
+    for low, high in groups(offsets, 1 << 20):
+        for i in range(low, high, BLOCK):
+            j = min(i + BLOCK, high)
+            yield term_counts(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+
+
+def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Unit vectors of weighted terms; a text without terms stays at zero."""
+    terms = np.log1p(counts) * weights
+    return terms / np.maximum(np.linalg.norm(terms, axis=1, keepdims=True), 1e-9)
+
+
 def _project(counts: np.ndarray, weights: np.ndarray, axes: np.ndarray) -> np.ndarray:
     """Unit vectors in the latent space; a text without terms stays at zero."""
-    terms = np.log1p(counts) * weights
-    terms /= np.maximum(np.linalg.norm(terms, axis=1, keepdims=True), 1e-9)
-    latent = terms @ axes
+    latent = _weighted(counts, weights) @ axes
     return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
 
+def _leading_axes(products: np.ndarray) -> np.ndarray:
+    """The first ``DIMENSIONS`` eigenvectors of a symmetric matrix, by subspace iteration (Halko et al., 2011).
+
+    Works on a narrow matrix, where a full decomposition needs several times the memory of ``products``.
+    """
+    start = np.random.default_rng(0).standard_normal((len(products), DIMENSIONS + SPARE), dtype=np.float32)
+    basis = np.linalg.qr(start)[0]
+    for _ in range(STEPS):
+        basis = np.linalg.qr(products @ basis)[0]
+    _, turned = np.linalg.eigh(basis.T @ products @ basis)
+    return np.ascontiguousarray((basis @ turned)[:, ::-1][:, :DIMENSIONS])
+
+
 def fit(sample: pa.Table) -> Voters:
-    """Fit on a sample with columns ``text`` and ``label``; without rows of both classes every score is 0.5."""
+    """Fit on a sample with columns ``text`` and ``label``; without rows of both classes every score is 0.5.
+
+    Beside the counts of the sample, only one block of it is worked on at a time.
+    """
     labels = sample["label"].to_numpy().astype(np.float32)
-    parts = [term_counts(*string_bytes(chunk)) for chunk in sample["text"].chunks]
-    counts = np.concatenate(parts) if parts else np.zeros((0, TERMS + MARKS), dtype=np.float32)
     if len(np.unique(labels)) < 2:
-        counts, labels = counts[:0], labels[:0]
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    terms = np.log1p(counts) * weights
-    terms /= np.maximum(np.linalg.norm(terms, axis=1, keepdims=True), 1e-9)
-    values, axes = np.linalg.eigh(terms.T @ terms)
-    axes = np.ascontiguousarray(axes[:, ::-1][:, :DIMENSIONS])
-    return Voters(weights, axes, _project(counts, weights, axes), labels)
+        labels, sample = labels[:0], sample.slice(0, 0)
+    parts = [counts for chunk in sample["text"].chunks for counts in _counted(chunk)]
+    known = sum(((part > 0).sum(axis=0) for part in parts), np.zeros(TERMS + MARKS, dtype=np.int64))
+    weights = np.log((1 + len(labels)) / (1 + known)).astype(np.float32) + 1
+    products = np.zeros((TERMS + MARKS, TERMS + MARKS), dtype=np.float32)
+    for part in parts:
+        terms = _weighted(part, weights)
+        products += terms.T @ terms
+    axes = _leading_axes(products)
+    vectors = [_project(part, weights, axes) for part in parts]
+    return Voters(weights, axes, np.concatenate([np.zeros((0, DIMENSIONS), dtype=np.float32), *vectors]), labels)
 
 
 def vote(counts: np.ndarray, voters: Voters) -> np.ndarray:
@@ -95,12 +128,7 @@ def vote(counts: np.ndarray, voters: Voters) -> np.ndarray:
 
 
 def _scores(batch: pa.RecordBatch, voters: Voters) -> Iterator[pa.RecordBatch]:
-    data, offsets = string_bytes(batch.column("text"))
-    scores = np.zeros(len(offsets) - 1)
-    for low, high in groups(offsets, 1 << 20):
-        for i in range(low, high, BLOCK):
-            j = min(i + BLOCK, high)
-            scores[i:j] = vote(term_counts(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]), voters)
+    scores = np.concatenate([vote(counts, voters) for counts in _counted(batch.column("text"))])
     yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("doc_id", "text_hash")], pa.array(scores)], names=["doc_id", "text_hash", "score"])
 
 

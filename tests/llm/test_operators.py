@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.llm import chat_format, fingerprints, mixing, packing, recurrent, sharding
+from feedlens.llm import chat_format, fingerprints, mixing, packing, quality, recurrent, sharding
 from feedlens.llm.exact_copies import drop_exact_copies, exact_copies
 from feedlens.llm.jaccard_join import jaccard_join, keep_one_of_each
 from feedlens.llm.language_model import text_probabilities
@@ -140,6 +140,15 @@ def test_text_probabilities_count_all_tokens(docs):
     assert len(rows) == docs.count() and all(r.score < 0 and r.base_score < 0 and r.n_tokens >= 1 for r in rows)
 
 
+def test_leading_axes_equal_the_full_decomposition():
+    rng = np.random.default_rng(0)
+    rows = (rng.random((900, 300)) * 0.9 ** np.arange(300)).astype(np.float32)
+    products = rows.T @ rows
+    found = quality._leading_axes(products)
+    best = np.linalg.eigvalsh(products)[-quality.DIMENSIONS :].sum()
+    assert np.trace(found.T @ products @ found) == pytest.approx(best, rel=1e-4)
+
+
 def test_classifiers_separate_held_out_texts(spark):
     rng = random.Random(3)
 
