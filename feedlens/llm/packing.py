@@ -13,6 +13,7 @@ filled are dealt into new pools for a last round.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -35,24 +36,30 @@ POOL, ISLANDS, EPOCHS = 4096, 2, 2
 POPULATION, GENERATIONS = 6, 12
 #: A sequence filled to less than this share gives its pieces up for the last round.
 WELL_FILLED = 0.995
-#: Words whose token ids a Python worker remembers, and the longest such word in bytes.
-REMEMBERED, LONGEST = 1_000_000, 64
+#: New words after which a Python worker forgets those not met since the last time, and the longest word it remembers in bytes.
+REMEMBERED, LONGEST = 200_000, 64
 
 
 class _Ids(dict):
-    """Token ids of words as little-endian 32-bit integers, worked out on first use."""
+    """Token ids of words as little-endian 32-bit integers, worked out on first use.
+
+    Holds at most two times ``REMEMBERED`` words, and keeps those in frequent use.
+    """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.definition, self.tokenizer = definition, Tokenizer.from_str(definition)
+        self.definition, self.tokenizer, self.older = definition, Tokenizer.from_str(definition), {}
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        packed = np.array(ids, dtype="<u4").tobytes()
+        packed = self.older.get(word)
+        if packed is None:
+            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= LONGEST:
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[word] = packed
         return packed

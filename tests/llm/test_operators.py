@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from feedlens.llm import chat_format, fingerprints, mixing, packing, quality, recurrent, sharding
 from feedlens.llm.exact_copies import drop_exact_copies, exact_copies
@@ -94,6 +98,16 @@ def test_packing_cuts_only_long_documents_and_leaves_no_gaps(docs):
     assert rows.sequence_id.nunique() <= -(-rows.length.sum() // 512) + 1
 
 
+def test_forgotten_words_keep_their_ids(monkeypatch):
+    path = Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json"
+    monkeypatch.setattr(packing, "REMEMBERED", 3)
+    texts = [*_texts()[:5], "é\u00a0ü 漢字\n\t x", "", None]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    found = pa.Table.from_batches(packing._pieces(batch, path.read_text(encoding="utf-8"), 1 << 20, 1, True))
+    whole = Tokenizer.from_file(str(path))
+    assert found["ids"].to_pylist() == [[*whole.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+
+
 def test_crossover_keeps_every_item_once():
     rng = np.random.default_rng(0)
     lengths = rng.integers(1, 60, 200)
