@@ -1,11 +1,11 @@
 """Toxicity by compression distance.
 
-Two Zstandard dictionaries are trained, one on ordinary text and one on what
-sets toxic documents apart. Each text is cut into windows of a few words, and
-every window is compressed with the ordinary dictionary and with both. The
-bytes that toxic content saves, summed over the windows of a document, are
-turned into a probability by a curve calibrated on documents that the
-dictionaries have not seen.
+Two Zstandard dictionaries are made: one is trained on ordinary text, the other
+holds the word beginnings that set the windows of toxic documents apart. Each
+text is cut into windows of a few words, and every window is compressed with
+the ordinary dictionary and with both. The bytes that toxic content saves,
+summed over the windows of a document, are turned into a probability by a curve
+calibrated on documents that the dictionaries have not seen.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ from feedlens.llm.text import groups, string_bytes, words
 
 #: Words per window, and bytes of a word's beginning that the toxic dictionary learns.
 WINDOW, STEM = 16, 7
-#: Bytes of the ordinary and of the toxic dictionary.
-ORDINARY_BYTES, TOXIC_BYTES = 65_536, 512
-#: A stem is learned from this many toxic documents, if it is that many times as common there as elsewhere.
+#: Bytes of the ordinary dictionary, and the most of the toxic one.
+ORDINARY_BYTES, TOXIC_BYTES = 65_536, 8192
+#: A stem is learned from this many toxic documents, if it is in that many times as large a share of their windows as elsewhere.
 LEAST_DOCUMENTS, LEAST_RATIO = 6, 8
 #: Labelled documents to learn from, and the longest text among them in characters.
 LABELLED, LONGEST = 6000, 50_000
@@ -102,11 +102,12 @@ def _trained(samples: list[bytes], size: int) -> bytes:
 
 
 def _curve(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and middle of a logistic curve through ``values``: the cut with fewest mistakes scores 0.5."""
+    """Slope and middle of a logistic curve through ``values``: the cut that best balances precision and recall scores 0.5."""
     cuts = np.unique(values)
     cuts = np.concatenate([(cuts[1:] + cuts[:-1]) / 2, [cuts[-1] + 1]])
-    wrong = [((values >= c) != (labels == 1)).sum() for c in cuts]
-    return 2.0 / max(float(values.std()), 1e-6), float(cuts[int(np.argmin(wrong))])
+    toxic = labels == 1
+    balance = [2 * (toxic & (values >= c)).sum() / max(1, toxic.sum() + (values >= c).sum()) for c in cuts]
+    return 2.0 / max(float(values.std()), 1e-6), float(cuts[int(np.argmax(balance))])
 
 
 def fit(sample: pa.Table) -> Detector | None:
@@ -118,17 +119,20 @@ def fit(sample: pa.Table) -> Detector | None:
     plain = _LETTERS[data]
     raw = plain.tobytes()
     held = np.arange(len(labels)) % 4 == 0
-    stems = [_stems(raw[offsets[i] : offsets[i + 1]]) for i in range(len(labels))]
-    counts = [Counter(s for i in np.flatnonzero((labels == c) & ~held) for s in stems[i]) for c in (0, 1)]
-    shares = [max(1, int(((labels == c) & ~held).sum())) for c in (0, 1)]
-    least = min(LEAST_DOCUMENTS, max(2, shares[1] // 8))
-    marks = {s for s, n in counts[1].items() if n >= least and n / shares[1] >= LEAST_RATIO * (counts[0][s] + 0.5) / shares[0]}
-    told = [b" " + b" ".join(sorted(stems[i] & marks)) for i in np.flatnonzero((labels == 1) & ~held) if stems[i] & marks]
     first, end, text = _windows(plain, offsets)
+    # Shares of windows, not of documents: a long ordinary text holds most beginnings once, a toxic one repeats its own.
+    places = [np.flatnonzero((labels[text] == c) & ~held[text]) for c in (0, 1)]
+    counts = [Counter(s for i in p for s in _stems(raw[first[i] : end[i]])) for p in places]
+    shares = [max(1, len(p)) for p in places]
+    stems = {i: _stems(raw[offsets[i] : offsets[i + 1]]) for i in np.flatnonzero((labels == 1) & ~held)}
+    spread = Counter(s for found in stems.values() for s in found)
+    least = min(LEAST_DOCUMENTS, max(2, len(stems) // 8))
+    marks = {s for s, n in spread.items() if n >= least and counts[1][s] / shares[1] >= LEAST_RATIO * (counts[0][s] + 0.5) / shares[0]}
+    # Every beginning is there once, so that no language is crowded out; the most frequent ones come last.
+    toxic = (b" " + b" ".join(sorted(marks, key=lambda s: (counts[1][s], s))) + b" ")[-TOXIC_BYTES:]
     usual = np.flatnonzero((labels[text] == 0) & ~held[text])
     usual = np.random.default_rng(0).permutation(usual)[:ORDINARY_WINDOWS]
-    ordinary = _trained([raw[first[i] : end[i]] for i in usual], ORDINARY_BYTES)
-    toxic = _trained(told, TOXIC_BYTES) if told else b" "
+    ordinary = _trained([w for w in (raw[first[i] : end[i]] for i in usual) if marks.isdisjoint(_stems(w))], ORDINARY_BYTES)
     values = saved_bytes(data, offsets, _compressor(ordinary), _compressor(ordinary + toxic))
     return Detector(ordinary, toxic, *_curve(values[held], labels[held]))
 

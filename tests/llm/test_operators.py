@@ -179,6 +179,20 @@ def test_classifiers_separate_held_out_texts(spark):
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 4 == 0) for r in toxic]) > 0.9
 
 
+def test_toxic_words_are_learned_though_long_ordinary_texts_hold_them_once(spark):
+    rng = random.Random(4)
+    # Made-up texts: one ordinary text in four holds the word once, toxic ones repeat it.
+    rows = []
+    for i in range(400):
+        text = [rng.choice(["river", "stone", "garden", "window", "letter", "bread"]) for _ in range(200)]
+        for k in range(0, 200, 20) if i % 4 == 0 else [0] if i % 4 == 1 and i % 3 else []:
+            text[k] = "vileword"
+        rows.append((i, " ".join(text), int(i % 4 == 0)))
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    found = toxicity_scores(frame, frame, F.col("doc_id") < 300).where("doc_id >= 300").collect()
+    assert np.mean([(r.score >= 0.5) == (r.doc_id % 4 == 0) for r in found]) > 0.95
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
