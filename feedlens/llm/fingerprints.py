@@ -1,5 +1,9 @@
 """Document fingerprints that tell how many paragraphs two versions share.
 
+Lines are cut further after words that their own hash picks, so that an edit
+changes only the pieces around it, also in a text of one long line. These pieces
+are the paragraphs below.
+
 A fingerprint is an invertible Bloom lookup table over a text's paragraphs:
 every paragraph digest is added to one cell of each of three tables. Two
 fingerprints are subtracted cell by cell, which leaves the paragraphs that
@@ -23,12 +27,27 @@ from feedlens.llm.tables import land
 TABLES, BITS = 3, 3
 #: Times that uncovered digests are removed before a comparison is repeated larger.
 ROUNDS = 10
+#: One word in so many ends a paragraph.
+WORDS = 8
+#: Where a word ends; in scripts without spaces, every character is a word.
+_WORD_END = r"(?<=[ \t\p{IsHan}\p{IsHiragana}\p{IsKatakana}])"
 _CELL = "struct<n:int,key:bigint,mark:bigint>"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """A 64-bit digest of each different line of ``text``; null counts as empty."""
-    return F.array_distinct(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.xxhash64(line)))
+    """A 64-bit digest of each different paragraph of ``text``; null counts as empty."""
+
+    def cut(words: Column) -> Column:
+        def ended(word: Column, i: Column) -> Column:
+            # A repeated word ends a paragraph too: a run of one word has no other place to cut.
+            ends = (F.pmod(F.xxhash64(word), F.lit(WORDS)) == 0) | (word == F.get(words, i - 1))
+            return F.when(ends & (i < F.size(words) - 1), F.concat(word, F.lit("\n"))).otherwise(word)
+
+        return F.split(F.array_join(F.transform(words, ended), ""), "\n")
+
+    # A lambda over an array of one value names it, so that it is computed once.
+    paragraphs = F.get(F.transform(F.array(F.split(F.coalesce(text, F.lit("")), _WORD_END)), cut), F.lit(0))
+    return F.array_distinct(F.transform(paragraphs, lambda p: F.xxhash64(p)))
 
 
 def _mark(key: Column) -> Column:

@@ -81,6 +81,16 @@ def test_fingerprints_recover_the_shared_paragraphs(spark):
         assert (r.fingerprint == r.other_fingerprint) == (a == b)
 
 
+def test_single_lines_with_an_unchanged_half_are_near(spark):
+    rng = random.Random(5)
+    old, new = (" ".join(str(rng.randrange(10_000)) for _ in range(200)) for _ in range(2))
+    han = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(200))
+    pairs = [(old, old[: len(old) // 2] + new[len(new) // 2 :]), ("again " * 50, "again " * 25 + new), (han, han[:100] + new), (old, new)]
+    rows = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "doc_id int, text string, other string")
+    near = {r.doc_id: r.near_other for r in fingerprints.compare_versions(rows, "text", {"other": "other"}).collect()}
+    assert near[0] > 0.2 and near[1] > 0 and near[2] > 0 and near[3] < 0.05
+
+
 def test_mix_meets_its_targets(docs):
     rows = mixing.mix(docs).collect()
     assert sum(t for t in {r.source_size: r.target for r in rows}.values()) == pytest.approx(sum(r["size"] for r in rows))
