@@ -90,7 +90,8 @@ def _pieces(batch: pa.RecordBatch, definition: str, most: int, end_id: int, with
         columns = [batch.column("doc_id").take(pa.array(rows)), *[pa.array(x, t) for x, t in ((piece, pa.int32()), (start, pa.int64()), (length, pa.int64()), (crc, pa.int64()))]]
         names = ["doc_id", "piece", "start", "length", "ids_crc32"]
         if with_ids:
-            columns.append(pa.array([np.frombuffer(x, dtype="<u4").astype(np.int32) for x in parts], pa.list_(pa.int32())))
+            ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), dtype="<i4"))))
             names.append("ids")
         yield pa.RecordBatch.from_arrays(columns, names=names)
 
@@ -237,5 +238,8 @@ def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, max_tokens: int = MAX_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """Tokenise and pack ``docs``: one row per piece, as :func:`token_pieces` and :func:`pack` return them."""
-    return pack(token_pieces(docs, tokenizer, max_tokens, end_id), max_tokens)
+    """Tokenise and pack ``docs``: one row per piece with its token ``ids``, as :func:`token_pieces` and :func:`pack` return them.
+
+    A training sequence is the ``ids`` of its rows, joined by ``offset``.
+    """
+    return pack(token_pieces(docs, tokenizer, max_tokens, end_id, with_ids=True), max_tokens)

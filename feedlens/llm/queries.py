@@ -9,7 +9,7 @@ from feedlens.llm.exact_copies import exact_copies
 from feedlens.llm.jaccard_join import jaccard_join
 from feedlens.llm.language_model import text_probabilities
 from feedlens.llm.mixing import mix
-from feedlens.llm.packing import pack_documents
+from feedlens.llm.packing import pack, token_pieces
 from feedlens.llm.quality import quality_scores
 from feedlens.llm.sharding import place
 from feedlens.llm.toxicity import toxicity_scores
@@ -49,8 +49,8 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
-    """Every document's tokens packed into training sequences of 4096."""
-    return pack_documents(_table(spark, source, "documents"))
+    """Where every document's tokens lie in packed training sequences of 4096, without the tokens."""
+    return pack(token_pieces(_table(spark, source, "documents")))
 
 
 def log_likelihood(spark: SparkSession, source: str) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from pathlib import Path
 
 import numpy as np
@@ -108,6 +109,14 @@ def test_packing_cuts_only_long_documents_and_leaves_no_gaps(docs):
     assert rows.sequence_id.nunique() <= -(-rows.length.sum() // 512) + 1
 
 
+def test_packed_rows_hold_the_tokens_of_every_text(docs):
+    whole = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json"))
+    rows = packing.pack_documents(docs, max_tokens=512).collect()
+    assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, dtype="<u4").tobytes()) == r.ids_crc32 for r in rows)
+    want = [[*whole.encode(r.text or "", add_special_tokens=False).ids, 1] for r in docs.collect()]
+    assert sorted(tuple(r.ids) for r in rows) == sorted(tuple(t[i : i + 512]) for t in want for i in range(0, len(t), 512))
+
+
 def test_forgotten_words_keep_their_ids(monkeypatch):
     path = Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json"
     monkeypatch.setattr(packing, "REMEMBERED", 3)
