@@ -23,7 +23,7 @@ OPEN, CLOSE, LINE = "<|im_start|>", "<|im_end|>", "<|nl|>"
 PATCH, PER_SECOND, PER_PAGE = 28, 25, 768
 #: Type of the ``parts`` column. ``size`` is (width, height), (seconds) or (pages).
 PARTS = "array<struct<kind:string,text:string,ref:string,size:array<double>>>"
-_TURN = re.compile(re.escape(OPEN) + r"(.*)\n(.*)" + re.escape(CLOSE) + r"\n", re.DOTALL)
+_TURN = re.compile(re.escape(OPEN) + r"([^\n]*)\n(.*)" + re.escape(CLOSE) + r"\n", re.DOTALL)
 
 
 def escape(text: str) -> str:

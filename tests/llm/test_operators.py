@@ -159,6 +159,13 @@ def test_chat_reads_back_what_was_written(spark):
     assert told == "".join(t or "" for t in texts)
 
 
+def test_turns_of_several_lines_keep_their_role():
+    # A made-up turn.
+    turn = chat_format.Flattener("user", False)
+    turn.visit_text({"text": "one\ntwo\n\nthree"})
+    assert chat_format.read_turn(turn.close()) == ("user", "one\ntwo\n\nthree")
+
+
 def test_language_model_is_normalised_and_learns():
     weights = recurrent.train(np.tile([5, 9, 7, 0], 40_000), np.ones(recurrent.UNITS))
     every = np.stack([np.full(recurrent.UNITS, 5), np.arange(recurrent.UNITS)], axis=1).ravel()
