@@ -1,10 +1,11 @@
-"""The corpus operators over the stored ``documents`` table, as functions of (spark, source folder)."""
+"""The corpus operators over the stored tables, as functions of (spark, source folder)."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm.alignment import align
 from feedlens.llm.exact_copies import exact_copies
 from feedlens.llm.jaccard_join import jaccard_join
 from feedlens.llm.language_model import text_probabilities
@@ -13,6 +14,8 @@ from feedlens.llm.packing import pack, token_pieces
 from feedlens.llm.quality import quality_scores
 from feedlens.llm.sharding import place
 from feedlens.llm.toxicity import toxicity_scores
+from feedlens.llm.warc import archived_pages
+from feedlens.llm.whitening import whiten
 
 SHARDS = [f"shard-{i:04d}" for i in range(256)]
 
@@ -75,3 +78,18 @@ def quality(spark: SparkSession, source: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Every document's group of equal texts, the one that stays, and the digest of the text without white space."""
     return exact_copies(_table(spark, source, "documents"), hash_all=True)
+
+
+def web_archive(spark: SparkSession, source: str) -> DataFrame:
+    """Every page as read back from a content-addressed archive: a response, or a revisit of an equal payload."""
+    return archived_pages(_table(spark, source, "pages"))
+
+
+def token_alignment(spark: SparkSession, source: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
+    return align(_table(spark, source, "documents")).documents
+
+
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """The coordinates of every embedding along the first 16 principal components, each with unit variance."""
+    return whiten(_table(spark, source, "embeddings"))
