@@ -5,6 +5,8 @@ Commands:
                                            run one job; write its result to PATH (which must not exist)
   clean-likes --source DIR --out PATH --quarantine PATH [--as-of TS]
                                            write valid and held-back likes; print rows per reason
+  clean-network --source DIR --out DIR --held-back DIR
+                                           write usable and held-back rows of all tables; print rows per status
   relabel --source DIR --out PATH          write the relabelled interaction log; print the changed rows
   report objective|subjective --source DIR --out DIR [--as-of TS]
                                            answer a question set in one job and print the manifest
@@ -53,6 +55,11 @@ def main(argv: list[str] | None = None) -> int:
     clean.add_argument("--quarantine", required=True)
     clean.add_argument("--as-of", help="reporting time; the current time if left out")
 
+    whole = sub.add_parser("clean-network", help="drop broken references and repeated rows from all tables")
+    whole.add_argument("--source", required=True)
+    whole.add_argument("--out", required=True)
+    whole.add_argument("--held-back", required=True)
+
     relabel = sub.add_parser("relabel", help="rename the engagement type Like to Heart")
     relabel.add_argument("--source", required=True)
     relabel.add_argument("--out", required=True)
@@ -88,6 +95,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "clean-likes":
         net = Network.load(spark, args.source)
         cleaning.write_clean_likes(net, args.out, args.quarantine, args.as_of or _now()).show(truncate=False)
+    elif args.command == "clean-network":
+        cleaning.clean_network(Network.load(spark, args.source), args.out, args.held_back).show(truncate=False)
     elif args.command == "relabel":
         net = Network.load(spark, args.source)
         write_new(quality.relabel_interactions(net), args.out)

@@ -14,18 +14,23 @@ from feedlens.operators import scratch_dir
 from feedlens.plans import (
     activity,
     approx,
+    audience,
+    campaigns,
     cleaning,
     cohorts,
     conversation,
     engagement,
     follows,
+    forecast,
     hashtags,
     measures,
     quality,
+    reach,
     recommend,
     reports,
     segments,
     snapshots,
+    spam,
 )
 from feedlens.sources import Network, load_table
 from feedlens.streaming import jobs as streams
@@ -272,6 +277,50 @@ def tag_monthly_trend(spark: SparkSession, source: str) -> DataFrame:
     return hashtags.tag_monthly_trend(_net(spark, source))
 
 
+def tag_pairs(spark: SparkSession, source: str) -> DataFrame:
+    return hashtags.tag_pairs(_net(spark, source))
+
+
+# Who engages, with what, and how genuinely.
+
+
+def follower_engagement_share(spark: SparkSession, source: str) -> DataFrame:
+    return audience.follower_engagement_share(_net(spark, source))
+
+
+def engagement_cube(spark: SparkSession, source: str) -> DataFrame:
+    return audience.engagement_cube(_net(spark, source))
+
+
+def coordinated_likes(spark: SparkSession, source: str) -> DataFrame:
+    return spam.coordinated_likes(_net(spark, source))
+
+
+def copied_comments(spark: SparkSession, source: str) -> DataFrame:
+    return spam.copied_comments(_net(spark, source))
+
+
+# Campaigns and forecasts.
+
+
+def influencer_team(spark: SparkSession, source: str) -> DataFrame:
+    return campaigns.influencer_team(_net(spark, source), 5)
+
+
+def reengagement_digest(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return campaigns.reengagement_digest(_net(spark, source), as_of)
+
+
+def quiet_accounts_forecast(spark: SparkSession, source: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The chance that each active account does nothing in the three months after ``as_of``, which may be today."""
+    return forecast.quiet_probability(_net(spark, source), as_of)
+
+
+def churn_forecast(spark: SparkSession, source: str, as_of: str = "2024-04-01 00:00:00") -> DataFrame:
+    """The same forecast for a past date, beside what happened."""
+    return forecast.churn_forecast(_net(spark, source), as_of)
+
+
 # Follow graph.
 
 
@@ -299,6 +348,10 @@ def follower_growth(spark: SparkSession, source: str) -> DataFrame:
     return follows.follower_growth(_net(spark, source))
 
 
+def follow_reach(spark: SparkSession, source: str) -> DataFrame:
+    return reach.follow_reach(_net(spark, source))
+
+
 def follow_suggestions(spark: SparkSession, source: str) -> DataFrame:
     return follows.follow_suggestions(_net(spark, source), 10)
 
@@ -420,3 +473,8 @@ def objective_report(spark: SparkSession, source: str) -> DataFrame:
 
 def subjective_report(spark: SparkSession, source: str) -> DataFrame:
     return reports.subjective_report(spark, source, scratch_dir(spark, "subjective-report"), DEFAULT_AS_OF)
+
+
+def clean_network(spark: SparkSession, source: str) -> DataFrame:
+    work = scratch_dir(spark, "clean-network")
+    return cleaning.clean_network(_net(spark, source), f"{work}/clean", f"{work}/held-back")

@@ -1,4 +1,4 @@
-"""Cleaning jobs: de-duplicated likes, follows and interactions, and a like quarantine.
+"""Cleaning jobs: de-duplicated likes, follows and interactions, a like quarantine, and the whole network.
 
 Each job returns its result lazily; :mod:`feedlens.sources.sinks` writes it
 to a new location, so the input is never overwritten.
@@ -6,6 +6,8 @@ to a new location, so the input is never overwritten.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,3 +109,66 @@ def write_clean_likes(net: Network, clean: str, quarantine: str, as_of: str = DE
     write_new(split.where("reason = 'valid'").drop("reason"), clean)
     write_new(split.where("reason <> 'valid'"), quarantine)
     return reason_counts(split)
+
+
+# The id each table's rows go by, and the table that each of their references points at. Tables come after those they refer to.
+REFERENCES: dict[str, dict[str, str | None]] = {
+    "users": {"id": None},
+    "tags": {"id": None},
+    "photos": {"id": None, "user_id": "users"},
+    "likes": {"user_id": "users", "photo_id": "photos"},
+    "comments": {"id": None, "user_id": "users", "photo_id": "photos"},
+    "follows": {"follower_id": "users", "followee_id": "users"},
+    "photo_tags": {"photo_id": "photos", "tag_id": "tags"},
+    "user_interactions": {"id": None, "user_id": "users"},
+}
+STATUSES = ["null_key", "dangling", "repeated", "kept"]
+#: Repeats of one row that a task writes at a time.
+REPEATS_AT_ONCE = 100_000
+
+
+def _referring(rows: DataFrame, references: dict[str, str | None], known: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` with ``status``: ``null_key``, ``dangling``, or NULL if every id is set and every reference is met."""
+    met = []
+    for column, target in references.items():
+        if target:
+            found = f"__{column}"
+            rows = rows.join(known[target].select(F.col("id").alias(column), F.lit(True).alias(found)), column, "left")
+            met.append(F.col(found).isNotNull())
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in references])
+    broken = ~reduce(lambda a, b: a & b, met, F.lit(True))
+    return rows.withColumn("status", F.when(missing, "null_key").when(broken, "dangling")).drop(*[f"__{c}" for c in references])
+
+
+def clean_network(net: Network, clean: str, held_back: str) -> DataFrame:
+    """Write the usable rows of every table below ``clean`` and all others, with their ``status``, below ``held_back``.
+
+    A row gets the first status that applies: ``null_key`` if its own id or one
+    that it refers to is NULL; ``dangling`` if it refers to an account, post or
+    tag that isn't there, a post that was held back included; ``repeated`` for
+    all but one of several equal rows; else ``kept``. No value is changed, and
+    other jobs can read ``clean`` as their source, this one too: it then keeps
+    every row. Both folders must be new. Returns the number of rows per table and status.
+    """
+    known: dict[str, DataFrame] = {}
+    counts = []
+    for name, references in REFERENCES.items():
+        table = net.table(name)
+        marked = landed(_referring(table, references, known).select(*table.columns, "status"), f"marked-{name}")
+        # Equal rows are counted within each task first, so that one stored very many times is no hot key.
+        unique = landed(marked.where("status IS NULL").groupBy(*table.columns).agg(F.count(F.lit(1)).alias("__rows")), f"unique-{name}")
+        kept = f"{clean.rstrip('/')}/{name}"
+        write_new(unique.drop("__rows"), kept)
+        # The n - 1 repeats are written out in runs of bounded length.
+        runs = unique.where("__rows > 1").withColumn("__start", F.explode(F.sequence(F.lit(1), F.col("__rows") - 1, F.lit(REPEATS_AT_ONCE))))
+        last = F.least(F.col("__rows") - 1, F.col("__start") + (REPEATS_AT_ONCE - 1))
+        repeats = runs.withColumn("__n", F.explode(F.sequence("__start", last))).select(*table.columns, F.lit("repeated").alias("status"))
+        write_new(marked.where("status IS NOT NULL").unionByName(repeats), f"{held_back.rstrip('/')}/{name}")
+        if "id" in references:
+            known[name] = net.spark.read.schema(table.schema).parquet(kept).select("id").distinct()
+        held = net.spark.read.parquet(f"{held_back.rstrip('/')}/{name}").groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+        tally = held.unionByName(unique.agg(F.count(F.lit(1)).alias("n")).select(F.lit("kept").alias("status"), "n"))
+        counts.append(tally.select(F.lit(name).alias("table_name"), "*"))
+    totals = reduce(DataFrame.unionByName, counts).groupBy("table_name")
+    each = [F.coalesce(F.sum(F.when(F.col("status") == s, F.col("n"))), F.lit(0)).cast("bigint").alias(s) for s in STATUSES]
+    return totals.agg(F.sum("n").cast("bigint").alias("rows_read"), *each)

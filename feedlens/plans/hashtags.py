@@ -243,3 +243,42 @@ def tag_name_collisions(net: Network) -> DataFrame:
     return grouped.where(F.col("tag_count") >= 2).select(
         "normalized_name", F.col("tag_count").cast("bigint").alias("tag_count"), "tag_ids"
     )
+
+
+#: Hashtags of one post that a task pairs with its others at a time.
+TAGS_AT_ONCE = 64
+
+
+def tag_pairs(net: Network) -> DataFrame:
+    """Hashtags that share posts: how often, compared with chance (``lift``), and the mean engagement of those posts.
+
+    Links to unknown posts and tags are left out. A post with n tags makes n
+    squared pairs, so the tags of such a post are dealt into parts of about
+    ``TAGS_AT_ONCE``, and every part meets all of the post's tags on its own.
+    """
+    posts = post_engagement(net).select("photo_id", "total_engagement")
+    known = net.tags.select(F.col("id").alias("tag_id")).where(F.col("tag_id").isNotNull()).distinct()
+    links = landed(_bridge(net).join(known, "tag_id", "left_semi").join(posts, "photo_id"), "known-links")
+    sizes = landed(links.groupBy("photo_id").agg(F.ceil(F.count(F.lit(1)) / TAGS_AT_ONCE).cast("int").alias("parts")), "tags-per-post")
+    sized = links.join(sizes, "photo_id")
+    left = sized.select("photo_id", F.col("tag_id").alias("tag_a"), "total_engagement", F.pmod(F.xxhash64("tag_id"), "parts").cast("int").alias("part"))
+    right = sized.select("photo_id", F.col("tag_id").alias("tag_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    together = (
+        left.join(right, ["photo_id", "part"])
+        .where(F.col("tag_a") < F.col("tag_b"))
+        .groupBy("tag_a", "tag_b")
+        .agg(F.count(F.lit(1)).alias("posts_together"), F.sum("total_engagement").alias("engagement"))
+    )
+    per_tag = links.groupBy("tag_id").agg(F.count(F.lit(1)).cast("bigint").alias("posts"))
+    a = per_tag.select(F.col("tag_id").alias("tag_a"), F.col("posts").alias("posts_a"))
+    b = per_tag.select(F.col("tag_id").alias("tag_b"), F.col("posts").alias("posts_b"))
+    tagged_posts = sizes.agg(F.count(F.lit(1)).cast("double")).scalar()
+    return together.join(a, "tag_a").join(b, "tag_b").select(
+        "tag_a",
+        "tag_b",
+        "posts_a",
+        "posts_b",
+        F.col("posts_together").cast("bigint").alias("posts_together"),
+        (F.col("posts_together") * tagged_posts / (F.col("posts_a").cast("double") * F.col("posts_b"))).alias("lift"),
+        (F.col("engagement") / F.col("posts_together")).alias("mean_engagement"),
+    )
