@@ -15,7 +15,7 @@ from feedlens.llm.alignment import Vocabularies, align
 # Made up for the test: white space of all kinds, control strings, other scripts and a very long text.
 TEXTS = [
     None, "", " ", "  a", "a ", "a  ", "a\n b", "a\n  b\n", "x   y z", "tab\t  t", "already a▁ piece mark", "\x00 a b",
-    "<|endoftext|> <s> hi</s>", "é日本 語🙂 x", "1 2  3", "don't  we'll", "a　 b", "\n\n  \n a", "a\r\n b", "word     x",
+    "<|endoftext|> <s> hi</s>", "é日本 語🙂 x", "1 2  3", "don't  we'll", "a\u3000 b", "\n\n  \n a", "a\r\n b", "word \xa0\xa0  x",
     "  \ta  b\x1c c", "a" * 300 + " b", "the same words", "the same words", "unwhitheaeck oftloubt " * 4000,
 ]
 
