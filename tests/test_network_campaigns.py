@@ -16,7 +16,7 @@ from feedlens.sources import Network, load_table, struct_type
 
 START = dt.datetime(2024, 1, 1)
 # White space as Unicode defines it; Python's own definition has four control characters more.
-WHITE = "\t-\r \x85\xa0  -     　"
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def _network(spark, **rows) -> Network:
