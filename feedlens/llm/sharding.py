@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ def fill_table(shards: Sequence[str], slots: int = SLOTS) -> list[int]:
     """The owner of each slot, as a position in ``shards``; ``slots`` is prime and names are distinct."""
     if not shards or len(set(shards)) != len(shards) or len(shards) > slots:
         raise ValueError("shards must be distinct names, at least one and at most one per slot")
+    if slots < 2 or any(slots % n == 0 for n in range(2, isqrt(slots) + 1)):
+        raise ValueError("the number of slots must be prime, or a shard's order of preference would miss some")
     digests = [hashlib.sha256(name.encode()).digest() for name in shards]
     place = [int.from_bytes(d[:8], "big") % slots for d in digests]
     skip = [int.from_bytes(d[8:16], "big") % (slots - 1) + 1 for d in digests]
