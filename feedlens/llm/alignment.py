@@ -28,11 +28,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.tables import arrow_map, land
+from feedlens.llm.tables import arrow_map, arrow_map_with, land
 from feedlens.llm.text import groups, string_bytes
 
-#: Characters and tokens of distinct parts that a Python worker remembers before it starts afresh, and parts aligned at once.
-REMEMBERED, NEW = 8_000_000, 20_000
+#: Characters and tokens of distinct parts that a task remembers before it starts afresh, and parts aligned at once.
+REMEMBERED, NEW = 6_000_000, 10_000
+#: Bytes of text aligned at once.
+TEXT = 1 << 20
 #: Most pairs whose counts are copied to every executor: those that occur in the most documents.
 FREQUENT = 100_000
 #: A space and what follows it up to the next space. No token of either vocabulary reaches past the end of such
@@ -69,6 +71,8 @@ class Vocabularies:
         import sentencepiece
         from tokenizers import Tokenizer
 
+        # Spark runs a task on every core; threads of the tokenizer's own would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.first = Tokenizer.from_str(definition)
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -90,7 +94,7 @@ class Vocabularies:
         return bytes([int(piece[1:-1], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
 
     def first_ids(self, parts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.first.encode_batch(parts, add_special_tokens=False)]
+        return [e.ids for e in self.first.encode_batch_fast(parts, add_special_tokens=False)]
 
     def second_ids(self, parts: list[str]) -> list[list[int]]:
         """Ids of ``parts``, which all begin with the space that this tokenizer adds by itself."""
@@ -126,7 +130,6 @@ class _Parts:
     """Aligned groups of every distinct part of a text, worked out on first use."""
 
     def __init__(self, definition: str, model: bytes) -> None:
-        self.key = (definition, model)
         self.words = Vocabularies(definition, model)
         n = max(len(self.words.first_bytes), len(self.words.second_bytes))
         #: Every id as text, followed by each of the three separators.
@@ -186,23 +189,13 @@ def _spelled(ids: list[list[int]], token_bytes: list[bytes], texts: list[bytes])
     return flat, counts, ends - np.repeat(bounds[:-1], counts) + (np.repeat(np.arange(len(ids)), counts) << 32), right
 
 
-_known: list[_Parts] = []
-
-
-def _parts(definition: str, model: bytes) -> _Parts:
-    if not _known or _known[0].key != (definition, model):
-        _known[:] = [_Parts(definition, model)]
-    return _known[0]
-
-
 def _list_column(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values).cast(kind))
 
 
-def _aligned(batch: pa.RecordBatch, definition: str, model: bytes) -> Iterator[pa.RecordBatch]:
-    known = _parts(definition, model)
+def _aligned(batch: pa.RecordBatch, known: _Parts) -> Iterator[pa.RecordBatch]:
     data, offsets = string_bytes(batch.column("text"))
-    for low, high in groups(offsets):
+    for low, high in groups(offsets, TEXT):
         if known.size > REMEMBERED:
             known.forget()
         texts = [data[offsets[i] : offsets[i + 1]].tobytes().decode("utf-8", "replace") for i in range(low, high)]
@@ -287,7 +280,7 @@ def align(docs: DataFrame, byte_tokenizer: str | None = None, piece_tokenizer: s
     spark = docs.sparkSession
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    rows = arrow_map(texts, partial(_aligned, definition=definition, model=model), _FIELDS)
+    rows = arrow_map_with(texts, partial(_Parts, definition, model), _aligned, _FIELDS)
     rows = land(rows.withColumn("row", F.monotonically_increasing_id()), "aligned")
 
     # At most one number per id of the first vocabulary.

@@ -24,6 +24,8 @@ from feedlens.llm.tables import land, sized, without_dropped
 MOST_COPIES = 3
 #: Words of an output shard, and blocks that it is drawn from.
 SHARD_WORDS, SHARD_BLOCKS = 1 << 24, 1 << 10
+#: Tasks that a shard's rows are dealt over.
+SHARD_FILES = 16
 #: Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -144,7 +146,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), shard_words: int
         block = F.least(F.floor((F.col("start") + copy * F.col("source_size")) / F.col("block_words")), F.col("blocks") - 1)
         turn = F.pmod(block * F.col("step"), F.col("blocks"))
         shard = F.size(F.filter("ends", lambda end: end <= turn))
-        return F.struct(shard.alias("shard"), F.xxhash64("key", "row", copy).alias("draw"))
+        return F.struct(shard.alias("shard"), F.xxhash64("key", "start", copy).alias("draw"))
 
     draws = F.transform(F.slice(F.array(*[F.lit(i) for i in range(MOST_COPIES)]), F.lit(1), F.col("copies")), draw)
     return rows.join(F.broadcast(table.select("source_no", "block_words", "blocks", "step", "ends")), "source_no").select(
@@ -153,11 +155,18 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), shard_words: int
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), shard_words: int = SHARD_WORDS) -> DataFrame:
-    """The rows of ``docs`` that :func:`mix` takes, each as often as it is taken, shard by shard in shuffled order."""
+    """The rows of ``docs`` that :func:`mix` takes, each as often as it is taken, in shuffled order.
+
+    A shard's rows are dealt by chance over up to ``SHARD_FILES`` tasks, so a
+    few large shards still keep many tasks busy; each task's rows are sorted by
+    shard and then by draw. Nulls and repeated rows are treated as by
+    :func:`mix`. All columns of ``docs`` stay, whatever their names.
+    """
     plan = land(mix(docs, weights, shard_words), "mix")
     once = without_dropped(docs, plan.select("doc_id", "text_hash", F.lit(True).alias("kept"), F.lit(True).alias("grouped")))
-    taken = land(plan.select("doc_id", "text_hash", F.explode("draws").alias("d")).select("doc_id", "text_hash", "d.*"), "draws")
+    taken = plan.select("doc_id", "text_hash", F.explode("draws").alias("d"))
+    taken = land(taken.select("doc_id", "text_hash", F.col("d.shard").alias("__shard"), F.col("d.draw").alias("__draw")), "draws")
     once = once.withColumn("__hash", F.xxhash64("text"))
     known = once["doc_id"].eqNullSafe(taken["doc_id"]) & (once["__hash"] == taken["text_hash"])
-    out = once.join(sized(taken), known).repartition("shard").sortWithinPartitions("shard", "draw")
+    out = once.join(sized(taken), known).repartition("__shard", F.pmod("__draw", F.lit(SHARD_FILES))).sortWithinPartitions("__shard", "__draw")
     return out.select(*[once[c] for c in docs.columns])

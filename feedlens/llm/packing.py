@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.llm.tables import arrow_map, land
+from feedlens.llm.tables import arrow_map_with, land
 from feedlens.llm.text import groups, string_bytes
 
 MAX_TOKENS = 4096
@@ -36,52 +36,61 @@ POOL, ISLANDS, EPOCHS = 4096, 2, 2
 POPULATION, GENERATIONS = 6, 12
 #: A sequence filled to less than this share gives its pieces up for the last round.
 WELL_FILLED = 0.995
-#: New words after which a Python worker forgets those not met since the last time, and the longest word it remembers in bytes.
-REMEMBERED, LONGEST = 200_000, 64
+#: New words after which a task forgets those not met since the last time, and the longest word it remembers in bytes.
+REMEMBERED, LONGEST = 150_000, 64
+#: Bytes of text whose words are looked up together, and new words that are tokenised at once.
+TEXT, NEW = 1 << 20, 5_000
+#: Ids below 65,536 are moved as 16-bit numbers, less this.
+MIDDLE = 32_768
 
 
 class _Ids(dict):
-    """Token ids of words as little-endian 32-bit integers, worked out on first use.
+    """Token ids of words as little-endian 32-bit integers.
 
-    Holds at most two times ``REMEMBERED`` words, and keeps those in frequent use.
+    Holds about two times ``REMEMBERED`` words and those of the texts at hand, and keeps words in frequent use.
     """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.definition, self.tokenizer, self.older = definition, Tokenizer.from_str(definition), {}
-
-    def __missing__(self, word: bytes) -> bytes:
-        packed = self.older.get(word)
-        if packed is None:
-            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-            packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= LONGEST:
-            if len(self) >= REMEMBERED:
-                self.older = dict(self)
-                self.clear()
-            self[word] = packed
-        return packed
-
-
-_known: list[_Ids] = []
-
-
-def _ids(definition: str) -> _Ids:
-    if not _known or _known[0].definition != definition:
-        _known[:] = [_Ids(definition)]
-    return _known[0]
-
-
-def _pieces(batch: pa.RecordBatch, definition: str, most: int, end_id: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
-    known, end = _ids(definition), np.array([end_id], dtype="<u4").tobytes()
+        # Spark runs a task on every core; threads of the tokenizer's own would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.older = Tokenizer.from_str(definition), {}
+        self.long: list[bytes] = []
+
+    def learn(self, words: set[bytes]) -> None:
+        """Work out the ids of ``words`` together, which is several times as fast as one by one."""
+        for word in self.long:
+            del self[word]
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        new = []
+        for word in words - self.keys():
+            packed = self.older.get(word)
+            if packed is None:
+                new.append(word)
+            else:
+                self[word] = packed
+        for i in range(0, len(new), NEW):
+            part = new[i : i + NEW]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)):
+                ids = found.ids
+                self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        self.long = [word for word in new if len(word) > LONGEST]
+
+
+def _pieces(batch: pa.RecordBatch, known: _Ids, most: int, end_id: int, ids: str | None) -> Iterator[pa.RecordBatch]:
+    end = np.array([end_id], dtype="<u4").tobytes()
     data, offsets = string_bytes(batch.column("text"))
-    for low, high in groups(offsets):
+    for low, high in groups(offsets, TEXT):
         rows, made = [], []
-        for i in range(low, high):
-            # The tokenizer never joins characters across white space, so words can be looked up one by one.
-            packed = b"".join(map(known.__getitem__, data[offsets[i] : offsets[i + 1]].tobytes().split())) + end
+        # The tokenizer never joins characters across white space, so words can be looked up one by one.
+        split = [data[offsets[i] : offsets[i + 1]].tobytes().split() for i in range(low, high)]
+        known.learn(set().union(*split))
+        for i, words in enumerate(split, start=low):
+            packed = b"".join(map(known.__getitem__, words)) + end
             for piece, start in enumerate(range(0, len(packed), 4 * most)):
                 part = packed[start : start + 4 * most]
                 rows.append(i)
@@ -89,16 +98,27 @@ def _pieces(batch: pa.RecordBatch, definition: str, most: int, end_id: int, with
         piece, start, length, crc, parts = zip(*made)
         columns = [batch.column("doc_id").take(pa.array(rows)), *[pa.array(x, t) for x, t in ((piece, pa.int32()), (start, pa.int64()), (length, pa.int64()), (crc, pa.int64()))]]
         names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-        if with_ids:
+        if ids:
             ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), dtype="<i4"))))
+            numbers = np.frombuffer(b"".join(parts), dtype="<i4")
+            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers if ids == "int" else (numbers - MIDDLE).astype(np.int16))))
             names.append("ids")
         yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
-def token_pieces(
-    docs: DataFrame, tokenizer: str | None = None, max_tokens: int = MAX_TOKENS, end_id: int = END_ID, with_ids: bool = False
-) -> DataFrame:
+def _definition(tokenizer: str | None) -> str:
+    path = Path(tokenizer) if tokenizer else Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json"
+    return path.read_text(encoding="utf-8")
+
+
+def _tokenised(docs: DataFrame, definition: str, max_tokens: int, end_id: int, ids: str | None = None) -> DataFrame:
+    """Pieces of ``docs``, with their token ids if ``ids`` names a type for them: ``int``, or ``smallint`` for ids less ``MIDDLE``."""
+    step = partial(_pieces, most=max_tokens, end_id=end_id, ids=ids)
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + (f", ids array<{ids}>" if ids else "")
+    return arrow_map_with(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), partial(_Ids, definition), step, schema)
+
+
+def token_pieces(docs: DataFrame, tokenizer: str | None = None, max_tokens: int = MAX_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Tokenise ``docs`` (``doc_id``, ``text``) whole and cut only documents longer than ``max_tokens``.
 
     ``tokenizer`` is a word-level definition file that splits at white space;
@@ -106,10 +126,7 @@ def token_pieces(
     TOKENIZER_DIR names. Its text is sent along with the tasks. Every document ends with ``end_id``,
     so a null or empty text is one piece of one token.
     """
-    path = Path(tokenizer) if tokenizer else Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json"
-    step = partial(_pieces, definition=path.read_text(encoding="utf-8"), most=max_tokens, end_id=end_id, with_ids=with_ids)
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + (", ids array<int>" if with_ids else "")
-    return arrow_map(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), step, schema)
+    return _tokenised(docs, _definition(tokenizer), max_tokens, end_id)
 
 
 def best_fit(lengths: np.ndarray, items: np.ndarray, groups_of: np.ndarray, room: int) -> None:
@@ -231,7 +248,8 @@ def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
         (F.col("part") + 1 + 4 * (F.col("pool").cast("bigint") * (POOL * 16) + F.col("grouping"))).alias("sequence_id"),
         F.coalesce(before, F.lit(0)).cast("bigint").alias("offset"),
     )
-    joined = rows.join(named, "__row", "left")
+    # Both tables have a row per piece, so neither is ever copied to all tasks.
+    joined = rows.join(named.hint("merge"), "__row", "left")
     return joined.withColumns(
         {"sequence_id": F.coalesce("sequence_id", F.col("__row") * 4), "offset": F.coalesce("offset", F.lit(0).cast("bigint"))}
     ).drop("__row")
@@ -242,4 +260,11 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, max_tokens: in
 
     A training sequence is the ``ids`` of its rows, joined by ``offset``.
     """
-    return pack(token_pieces(docs, tokenizer, max_tokens, end_id, with_ids=True), max_tokens)
+    from tokenizers import Tokenizer
+
+    definition = _definition(tokenizer)
+    if max(end_id, Tokenizer.from_str(definition).get_vocab_size() - 1) >= 2 * MIDDLE:
+        return pack(_tokenised(docs, definition, max_tokens, end_id, "int"), max_tokens)
+    # Half the bytes to write and to shuffle.
+    packed = pack(_tokenised(docs, definition, max_tokens, end_id, "smallint"), max_tokens)
+    return packed.withColumn("ids", F.transform("ids", lambda i: i.cast("int") + MIDDLE))

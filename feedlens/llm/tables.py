@@ -74,6 +74,22 @@ def arrow_map(df: DataFrame, step: Callable[[pa.RecordBatch], Iterator[pa.Record
     return df.mapInArrow(run, schema)
 
 
+def arrow_map_with(df: DataFrame, start: Callable[[], object], step: Callable[[pa.RecordBatch, object], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Like :func:`arrow_map`, with what ``start`` makes at the beginning of each task passed to every step.
+
+    It is freed with the task. Kept in a global, it would stay in memory while the worker serves other stages.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = None
+        for batch in batches:
+            if batch.num_rows:
+                made = made or [start()]
+                yield from step(batch, made[0])
+
+    return df.mapInArrow(run, schema)
+
+
 def without_dropped(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``rows`` (``doc_id``, ``text_hash``, ``kept``) keeps.
 

@@ -102,6 +102,21 @@ def test_mix_meets_its_targets(docs):
     assert quotas.sum(axis=0).tolist() == [7, 100, 0]
 
 
+def test_mixed_documents_keep_columns_of_any_name(docs):
+    named = docs.withColumnRenamed("shared", "shard").withColumnRenamed("kept", "draw")
+    taken = {(r.doc_id, r.text_hash): len(r.draws) for r in mixing.mix(named).collect()}
+    rows = mixing.mixed_documents(named).withColumn("hash", F.xxhash64("text")).collect()
+    assert mixing.mixed_documents(named).columns == named.columns
+    found = {k: sum((r.doc_id, r.hash) == k for r in rows) for k in taken}
+    repeated = {(r.doc_id, r.hash) for r in named.withColumn("hash", F.xxhash64("text")).groupBy("doc_id", "hash").count().where("count > 1").collect()}
+    assert all(found[k] == n for k, n in taken.items() if k not in repeated)
+
+
+def test_the_mix_does_not_depend_on_how_rows_are_dealt(docs):
+    drawn = [sorted(map(repr, mixing.mix(d).select("doc_id", "text_hash", "draws").collect())) for d in (docs.coalesce(1), docs.repartition(7))]
+    assert drawn[0] == drawn[1]
+
+
 def test_packing_cuts_only_long_documents_and_leaves_no_gaps(docs):
     rows = packing.pack_documents(docs, max_tokens=512).toPandas().sort_values(["sequence_id", "offset"])
     assert (rows.groupby("sequence_id").length.cumsum() - rows.length == rows.offset).all()
@@ -122,7 +137,7 @@ def test_forgotten_words_keep_their_ids(monkeypatch):
     monkeypatch.setattr(packing, "REMEMBERED", 3)
     texts = [*_texts()[:5], "é\u00a0ü 漢字\n\t x", "", None]
     batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
-    found = pa.Table.from_batches(packing._pieces(batch, path.read_text(encoding="utf-8"), 1 << 20, 1, True))
+    found = pa.Table.from_batches(packing._pieces(batch, packing._Ids(path.read_text(encoding="utf-8")), 1 << 20, 1, "int"))
     whole = Tokenizer.from_file(str(path))
     assert found["ids"].to_pylist() == [[*whole.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
 
@@ -226,3 +241,9 @@ def test_empty_tables_give_empty_results(docs, spark):
     results += [toxicity_scores(none, labels), quality_scores(none, labels), sharding.place(none, ["a"]), good_documents(none, labels)]
     results += [fingerprints.compare_versions(none.withColumn("b", F.col("text")), "text", {"b": "b"})]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_a_lookup_table_needs_a_prime_number_of_slots():
+    assert sorted(set(sharding.fill_table(["a", "b", "c"], 67))) == [0, 1, 2]
+    with pytest.raises(ValueError, match="prime"):
+        sharding.fill_table(["a", "b"], 64)
