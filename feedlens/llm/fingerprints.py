@@ -1,22 +1,24 @@
 """Document fingerprints that tell how many paragraphs two versions share.
 
-Lines are cut further after words that their own hash picks, so that an edit
-changes only the pieces around it, also in a text of one long line. These pieces
-are the paragraphs below.
+The paragraphs are the lines of a text. Long lines are cut further after words
+that their own hash picks, so that an edit changes only the pieces around it,
+also in a text of one long line.
 
 A fingerprint is an invertible Bloom lookup table over a text's paragraphs:
-every paragraph digest is added to one cell of each of three tables. Two
-fingerprints are subtracted cell by cell, which leaves the paragraphs that
-differ. A cell with one digest left gives it away; removing it from its other
-cells uncovers more, until all differing digests are recovered. If that gets
-stuck, the comparison is repeated with twice the cells, by dealing the digests
-over two tables of the same size.
+every paragraph digest is added to one cell of each of three tables. The
+fingerprint that is returned has a fixed size. To compare two versions, both
+get tables with room for all their digests. These are subtracted cell by cell,
+which leaves the paragraphs that differ. A cell with one digest left gives it
+away; removing it from its other cells uncovers more, until all differing
+digests are recovered. If that gets stuck, the comparison is repeated with
+twice the cells.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,29 +27,36 @@ from feedlens.llm.tables import land
 
 #: Tables of a fingerprint, and bits that choose a cell in each.
 TABLES, BITS = 3, 3
-#: Times that uncovered digests are removed before a comparison is repeated larger.
-ROUNDS = 10
-#: One word in so many ends a paragraph.
-WORDS = 8
-#: Where a word ends; in scripts without spaces, every character is a word.
-_WORD_END = r"(?<=[ \t\p{IsHan}\p{IsHiragana}\p{IsKatakana}])"
-_CELL = "struct<n:int,key:bigint,mark:bigint>"
+#: Times that each table gives away its single digests before a comparison is repeated larger.
+ROUNDS = 3
+#: Digests that one task compares.
+TOGETHER = 400_000
+#: Lines of more bytes are cut, after one word in so many.
+LONG, WORDS = 256, 8
+#: Letters of Chinese and Japanese, which put no spaces between words: there, every character is a word.
+_UNSPACED = r"[\u3005-\u3007\u3041-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
 def paragraph_digests(text: Column) -> Column:
     """A 64-bit digest of each different paragraph of ``text``; null counts as empty."""
 
-    def cut(words: Column) -> Column:
+    def cut(words: Column, between: str) -> Column:
         def ended(word: Column, i: Column) -> Column:
             # A repeated word ends a paragraph too: a run of one word has no other place to cut.
             ends = (F.pmod(F.xxhash64(word), F.lit(WORDS)) == 0) | (word == F.get(words, i - 1))
             return F.when(ends & (i < F.size(words) - 1), F.concat(word, F.lit("\n"))).otherwise(word)
 
-        return F.split(F.array_join(F.transform(words, ended), ""), "\n")
+        return F.split(F.array_join(F.transform(words, ended), between), "\n")
 
-    # A lambda over an array of one value names it, so that it is computed once.
-    paragraphs = F.get(F.transform(F.array(F.split(F.coalesce(text, F.lit("")), _WORD_END)), cut), F.lit(0))
-    return F.array_distinct(F.transform(paragraphs, lambda p: F.xxhash64(p)))
+    def pieces(line: Column) -> Column:
+        # A lambda over an array of one value names it, so that it is computed once.
+        spaced = F.get(F.transform(F.array(F.split(line, " ")), lambda words: cut(words, " ")), F.lit(0))
+        # Only such lines need the slower pattern.
+        unspaced = F.get(F.transform(F.array(F.split(line, f"(?<=[ {_UNSPACED}])")), lambda words: cut(words, "")), F.lit(0))
+        return F.when(F.octet_length(line) <= LONG, F.array(line)).when(line.rlike(_UNSPACED), unspaced).otherwise(spaced)
+
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    return F.array_distinct(F.transform(F.flatten(F.transform(lines, pieces)), lambda p: F.xxhash64(p)))
 
 
 def _mark(key: Column) -> Column:
@@ -55,144 +64,133 @@ def _mark(key: Column) -> Column:
     return F.xxhash64(key, F.lit(1))
 
 
-def _cell_of(key: Column, table: Column | int) -> Column:
-    """Position in all cells of the one that ``key`` goes to in ``table``."""
-    return F.lit(table) * (1 << BITS) + F.pmod(F.xxhash64(key, F.lit(table) + 2), F.lit(1 << BITS)).cast("int")
-
-
-def _empty() -> Column:
-    return F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("key"), F.lit(0).cast("bigint").alias("mark")).cast(_CELL)
-
-
-def _placed(keys: Column, sign: int) -> Column:
-    """Each digest with its sign, mark and cells, worked out once."""
-    return F.transform(
-        keys,
-        lambda k: F.struct(
-            F.lit(sign).alias("n"), k.alias("key"), _mark(k).alias("mark"), F.array(*[_cell_of(k, t) for t in range(TABLES)]).alias("cells")
-        ),
-    )
-
-
-def _changed(cells: Column, items: Column, add: bool) -> Column:
-    """``cells`` with placed ``items`` added or removed."""
+def fingerprint(keys: Column) -> Column:
+    """The lookup table of some digests as text; the same for the same set."""
+    empty = F.struct(*[F.lit(0).cast("bigint").alias(part) for part in ("n", "key", "mark")])
 
-    def one(cell: Column, i: Column) -> Column:
-        # A table's cells follow each other, so a cell's position names its table.
-        mine = F.filter(items, lambda x: F.get(x["cells"], F.floor(i / (1 << BITS)).cast("int")) == i)
-        return F.aggregate(
-            mine,
-            cell,
-            lambda c, x: F.struct(
-                (c["n"] + x["n"] if add else c["n"] - x["n"]).alias("n"),
-                c["key"].bitwiseXOR(x["key"]).alias("key"),
-                c["mark"].bitwiseXOR(x["mark"]).alias("mark"),
-            ).cast(_CELL),
-        )
+    def added(cell: Column, key: Column) -> Column:
+        return F.struct((cell["n"] + 1).alias("n"), cell["key"].bitwiseXOR(key).alias("key"), cell["mark"].bitwiseXOR(_mark(key)).alias("mark"))
 
-    return F.transform(cells, one)
+    def cell(table: int, i: int) -> Column:
+        # Each table goes by other bits of the digest.
+        low, bits = F.lit(i << BITS * table), F.lit((1 << BITS) - 1 << BITS * table)
+        return F.aggregate(F.filter(keys, lambda k: k.bitwiseAND(bits) == low), empty, added)
 
+    table = F.array(*[cell(t, i) for t in range(TABLES) for i in range(1 << BITS)])
+    return F.base64(F.unhex(F.array_join(F.transform(table, lambda c: F.concat(*[F.lpad(F.hex(c[part]), 16, "0") for part in ("n", "key", "mark")])), "")))
 
-def cells(keys: Column) -> Column:
-    """The lookup table of some digests."""
-    return _changed(F.array_repeat(_empty(), TABLES << BITS), _placed(keys, 1), True)
 
+def _place(key: Column, table: int) -> Column:
+    """Position among all cells of the one that ``key`` goes to in ``table``; tables have ``width`` cells each."""
+    return F.col("width") * table + F.pmod(F.xxhash64(key, F.lit(table), "width"), F.col("width"))
 
-def subtract(left: Column, right: Column) -> Column:
-    """Cell by cell difference: digests on both sides cancel out."""
-    return F.zip_with(
-        left,
-        right,
-        lambda a, b: F.struct(
-            (a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["mark"].bitwiseXOR(b["mark"]).alias("mark")
-        ).cast(_CELL),
-    )
 
+def _cell(place: Column, n: Column, key: Column, mark: Column, found: bool = False) -> Column:
+    return F.struct(F.lit(found).alias("found"), place.alias("place"), n.alias("n"), key.alias("key"), mark.alias("mark"))
 
-def peel(difference: Column) -> Column:
-    """Struct of digests recovered from each side (``left``, ``right``) and the ``cells`` that remain."""
-    state = F.struct(F.lit(0).alias("left"), F.lit(0).alias("right"), difference.alias("cells"))
 
-    def single(c: Column) -> Column:
-        return (F.abs(c["n"]) == 1) & (c["mark"] == _mark(c["key"]))
+def subtract(pairs: DataFrame) -> DataFrame:
+    """The cells in which the digest sets ``a`` and ``b`` of each (``row``, ``other``) differ.
 
-    def a_round(s: Column, _: Column) -> Column:
-        alone = F.array_distinct(F.filter(s["cells"], single))
+    Digests of ``a`` are added and those of ``b`` taken away, so common ones cancel out.
+    """
+    sides = F.explode(F.array(*[F.struct(F.lit(n).cast("bigint").alias("n"), F.col(c).alias("keys")) for c, n in (("a", 1), ("b", -1))]))
+    digests = pairs.select("row", "other", "width", sides.alias("side")).select("row", "other", "width", "side.n", F.explode("side.keys").alias("key"))
+    digests = digests.withColumn("mark", _mark(F.col("key")))
+    cells = F.explode(F.array(*[_place(F.col("key"), t) for t in range(TABLES)]))
+    return _summed(digests.select("row", "other", "width", F.lit(False).alias("found"), cells.alias("place"), "n", "key", "mark"))
 
-        def removed(found: Column) -> Column:
-            items = F.transform(
-                found, lambda c: F.struct(c["n"], c["key"], c["mark"], F.array(*[_cell_of(c["key"], t) for t in range(TABLES)]).alias("cells"))
-            )
-            return F.struct(
-                (s["left"] + F.size(F.filter(found, lambda c: c["n"] == 1))).alias("left"),
-                (s["right"] + F.size(F.filter(found, lambda c: c["n"] == -1))).alias("right"),
-                F.get(F.transform(F.array(items), lambda x: _changed(s["cells"], x, False)), F.lit(0)).alias("cells"),
-            )
 
-        # A lambda over an array of one value names it, so that it is computed once.
-        next_state = F.get(F.transform(F.array(alone), removed), F.lit(0))
-        return F.when(F.exists(s["cells"], single), next_state).otherwise(s)
+def _summed(cells: DataFrame) -> DataFrame:
+    sums = [F.sum("n").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("mark").alias("mark")]
+    return cells.groupBy("row", "other", "width", "found", "place").agg(*sums).where("n != 0 OR key != 0 OR mark != 0")
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), state, a_round)
 
+def peel(cells: DataFrame) -> DataFrame:
+    """Replace cells by the digests recovered from them.
 
-def fingerprint(keys: Column) -> Column:
-    """The lookup table as text; the same for the same set of paragraphs."""
-    table = F.transform(
-        cells(keys), lambda c: F.concat(F.lpad(F.hex(c["n"]), 4, "0"), F.lpad(F.hex(c["key"]), 16, "0"), F.lpad(F.hex(c["mark"]), 16, "0"))
-    )
-    return F.base64(F.unhex(F.array_join(table, "")))
-
-
-def _differences(pairs: DataFrame) -> DataFrame:
-    """(row, name, only_left, only_right) for ``pairs`` of digest sets ``a`` and ``b``."""
-    done, level = [], 0
-    table = peel(subtract(cells(F.col("a")), cells(F.col("b"))))
-    while True:
-        tried = pairs.withColumn("found", table).withColumn("clear", F.forall("found.cells", lambda c: (c["n"] == 0) & (c["key"] == 0)))
-        kept = [F.when(~F.col("clear"), F.col(c)).alias(c) for c in ("a", "b")]
-        tried = land(tried.select("row", "name", "clear", "found.left", "found.right", *kept), f"level-{level}")
-        done.append(tried.where("clear").select("row", "name", F.col("left").alias("only_left"), F.col("right").alias("only_right")))
-        stuck = tried.where("NOT clear")
+    A recovered digest is a row with ``found``: the digest is in ``place``, and
+    ``n`` is 1 if only the first set has it, -1 if only the second. Rows
+    without ``found`` are cells that could not be resolved.
+    """
+    n, key, mark = F.col("n"), F.col("key"), F.col("mark")
+    nothing = F.lit(0).cast("bigint")
+    for table in list(range(TABLES)) * ROUNDS:
+        # A digest has one cell in a table, so taking the tables in turn never removes it twice.
+        single = ~F.col("found") & (F.floor(F.col("place") / F.col("width")) == table) & (F.abs(n) == 1) & (mark == _mark(key))
+        elsewhere = [_cell(_place(key, t), -n, key, mark) for t in range(TABLES) if t != table]
+        recovered = F.array(_cell(key, n, nothing, nothing, found=True), *elsewhere)
+        same = F.array(F.struct("found", "place", "n", "key", "mark"))
+        cells = _summed(cells.select("row", "other", "width", F.explode(F.when(single, recovered).otherwise(same)).alias("cell")).select("row", "other", "width", "cell.*"))
+    return cells
+
+
+def _differences(read: DataFrame, names: list[str]) -> DataFrame:
+    """(row, other, left, right): digests that only the text or only version number ``other`` has, where there are any."""
+    done, stuck = [], None
+    for level in count():
+        if stuck is None:
+            sets, versions = read, F.explode(F.array(*[F.struct(F.lit(i).alias("other"), F.col(f"__{n}").alias("b")) for i, n in enumerate(names)]))
+        else:
+            sets = read.join(stuck.groupBy("row").agg(F.collect_set("other").alias("again")), "row")
+            each = F.array(*[F.struct(F.lit(i).alias("other"), F.col(f"__{n}").alias("b")) for i, n in enumerate(names)])
+            versions = F.explode(F.filter(each, lambda v: F.array_contains("again", v["other"])))
+        total = sets.agg(F.sum(sum((F.size(f"__{n}") for n in names), F.size("__text")))).first()[0] or 0
+        sets = sets.repartition(total // TOGETHER + 1, "row")
+        pairs = sets.select("row", F.col("__text").alias("a"), versions.alias("version")).select("row", "a", "version.*")
+        # Room for every digest of both sets, even if none is common.
+        pairs = pairs.withColumn("width", ((F.size("a") + F.size("b") + 4) * 2**level).cast("bigint"))
+        sides = [F.collect_list(F.when(F.col("found") & (F.col("n") == n), F.col("place"))).alias(side) for n, side in ((1, "left"), (-1, "right"))]
+        tried = land(peel(subtract(pairs)).groupBy("row", "other").agg(F.every("found").alias("clear"), *sides), f"level-{level}")
+        done.append(tried.where("clear").drop("clear"))
+        stuck = tried.where("NOT clear").select("row", "other")
         if stuck.isEmpty():
             return reduce(DataFrame.unionByName, done)
-        # Digests differ somewhere in their 64 bits, so every set is split up in the end.
-        bit = F.explode(F.array(F.lit(0), F.lit(1))).alias("bit")
-
-        def half(column: str, level: int = level) -> Column:
-            return F.filter(column, lambda k: F.shiftrightunsigned(k, 63 - level).bitwiseAND(F.lit(1)) == F.col("bit")).alias(column)
-
-        pairs = stuck.select("row", "name", "a", "b", bit).select("row", "name", half("a"), half("b"))
-        level += 1
 
 
 def compare_versions(rows: DataFrame, text: str, others: Mapping[str, str]) -> DataFrame:
     """Fingerprint the column ``text`` and compare it with other versions in the same row.
 
     ``others`` maps a name to a column. The result has the columns of ``rows``
-    that are no texts compared here, ``fingerprint``, and for each name
-    ``<name>_fingerprint`` and ``near_<name>``: the share of paragraphs that the
-    two versions have in common, 1 for the same set and 0 for none. Existing
-    columns of these names are replaced.
-
-    A null text is an empty one, which has one empty paragraph. Repeated and
-    reordered paragraphs do not change a fingerprint.
+    that are no texts compared here, ``fingerprint``, and for each name:
+
+    - ``<name>_fingerprint``;
+    - ``near_<name>``: the share of paragraphs that the two versions have in
+      common, 1 for the same set and 0 for none;
+    - ``<name>_removed`` and ``<name>_added``: digests, as
+      :func:`paragraph_digests` gives them, of the paragraphs that only the
+      text has, and that only the other version has.
+
+    Existing columns of these names are replaced. A null text is an empty one,
+    which has one empty paragraph. Repeated and reordered paragraphs do not
+    change a fingerprint.
     """
-    made = ["fingerprint", *[f"{n}_fingerprint" for n in others], *[f"near_{n}" for n in others]]
+    names = list(others)
+    made = {"fingerprint", *(column for n in names for column in (f"{n}_fingerprint", f"near_{n}", f"{n}_removed", f"{n}_added"))}
     carried = [c for c in rows.columns if c not in {text, *others.values(), *made}]
     digests = {"__text": text} | {f"__{n}": c for n, c in others.items()}
     read = rows.select(F.monotonically_increasing_id().alias("__row"), *carried, *[paragraph_digests(F.col(c)).alias(n) for n, c in digests.items()])
     read = land(read, "digests")
-    names = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.col(f"__{n}").alias("b")) for n in others]))
-    pairs = read.select(F.col("__row").alias("row"), F.col("__text").alias("a"), names.alias("pair")).select("row", "a", "pair.*")
-    found = _differences(pairs).groupBy("row").agg(
-        *[F.sum(F.when(F.col("name") == n, F.col(f"only_{side}")).otherwise(0)).alias(f"__{side}_{n}") for n in others for side in ("left", "right")]
+    different = _differences(read.select(F.col("__row").alias("row"), *digests), names)
+    # The row's own columns, worked out before the join so that it moves no digests of whole texts.
+    own = [F.size(F.col("__text")).alias("__size"), fingerprint(F.col("__text")).alias("fingerprint")]
+    own += [fingerprint(F.col(f"__{n}")).alias(f"{n}_fingerprint") for n in names]
+    found = different.groupBy(F.col("row").alias("__found")).agg(
+        *[F.first(F.when(F.col("other") == i, F.col(side)), ignorenulls=True).alias(f"__{side}_{n}") for i, n in enumerate(names) for side in ("left", "right")],
+        *[F.sum(F.when(F.col("other") == i, F.size(side)).otherwise(0)).alias(f"__{side}s_{n}") for i, n in enumerate(names) for side in ("left", "right")],
     )
-    joined = read.join(found, read["__row"] == found["row"])
-    size = F.size("__text")
+    joined = read.select("__row", *carried, *own).join(found, F.col("__row") == F.col("__found"), "left")
+
+    def number(side: str, name: str) -> Column:
+        return F.coalesce(F.col(f"__{side}s_{name}"), F.lit(0))
+
+    def listed(side: str, name: str) -> Column:
+        return F.coalesce(F.col(f"__{side}_{name}"), F.array().cast("array<bigint>"))
+
     return joined.select(
         *carried,
-        fingerprint(F.col("__text")).alias("fingerprint"),
-        *[fingerprint(F.col(f"__{n}")).alias(f"{n}_fingerprint") for n in others],
-        *[((size - F.col(f"__left_{n}")) / (size + F.col(f"__right_{n}"))).alias(f"near_{n}") for n in others],
+        "fingerprint",
+        *[f"{n}_fingerprint" for n in names],
+        *[((F.col("__size") - number("left", n)) / (F.col("__size") + number("right", n))).alias(f"near_{n}") for n in names],
+        *[listed(side, n).alias(f"{n}_{end}") for n in names for side, end in (("left", "removed"), ("right", "added"))],
     )

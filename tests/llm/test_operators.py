@@ -80,6 +80,14 @@ def test_fingerprints_recover_the_shared_paragraphs(spark):
         a, b = (set((t or "").split("\n")) for t in pairs[r.doc_id])
         assert r.near_other == pytest.approx(len(a & b) / len(a | b))
         assert (r.fingerprint == r.other_fingerprint) == (a == b)
+        assert (len(set(r.other_removed)), len(set(r.other_added))) == (len(a - b), len(b - a))
+
+
+def test_recovered_digests_are_those_of_the_changed_paragraphs(spark):
+    rows = spark.createDataFrame([("a\nb\nc", "a\nd\nc", 7), ("x", "x", 8)], "text string, new string, row int")
+    digest = {p: spark.range(1).select(F.xxhash64(F.lit(p))).first()[0] for p in "bd"}
+    found = {r.row: (r.new_removed, r.new_added) for r in fingerprints.compare_versions(rows, "text", {"new": "new"}).collect()}
+    assert found == {7: ([digest["b"]], [digest["d"]]), 8: ([], [])}
 
 
 def test_single_lines_with_an_unchanged_half_are_near(spark):
