@@ -27,8 +27,9 @@ from feedlens.llm.tables import land
 
 #: Tables of a fingerprint, and bits that choose a cell in each.
 TABLES, BITS = 3, 3
-#: Times that each table gives away its single digests before a comparison is repeated larger.
-ROUNDS = 3
+#: Cells in each table for every digest when two versions are compared. Empty cells are not
+#: stored, so wide tables cost nothing, and nearly every digest has a cell to itself.
+ROOM = 4
 #: Digests that one task compares.
 TOGETHER = 400_000
 #: Lines of more bytes are cut, after one word in so many.
@@ -115,7 +116,7 @@ def peel(cells: DataFrame) -> DataFrame:
     """
     n, key, mark = F.col("n"), F.col("key"), F.col("mark")
     nothing = F.lit(0).cast("bigint")
-    for table in list(range(TABLES)) * ROUNDS:
+    for table in range(TABLES):
         # A digest has one cell in a table, so taking the tables in turn never removes it twice.
         single = ~F.col("found") & (F.floor(F.col("place") / F.col("width")) == table) & (F.abs(n) == 1) & (mark == _mark(key))
         elsewhere = [_cell(_place(key, t), -n, key, mark) for t in range(TABLES) if t != table]
@@ -139,7 +140,7 @@ def _differences(read: DataFrame, names: list[str]) -> DataFrame:
         sets = sets.repartition(total // TOGETHER + 1, "row")
         pairs = sets.select("row", F.col("__text").alias("a"), versions.alias("version")).select("row", "a", "version.*")
         # Room for every digest of both sets, even if none is common.
-        pairs = pairs.withColumn("width", ((F.size("a") + F.size("b") + 4) * 2**level).cast("bigint"))
+        pairs = pairs.withColumn("width", (F.size("a") + F.size("b") + 4).cast("bigint") * (ROOM << level))
         sides = [F.collect_list(F.when(F.col("found") & (F.col("n") == n), F.col("place"))).alias(side) for n, side in ((1, "left"), (-1, "right"))]
         tried = land(peel(subtract(pairs)).groupBy("row", "other").agg(F.every("found").alias("clear"), *sides), f"level-{level}")
         done.append(tried.where("clear").drop("clear"))
