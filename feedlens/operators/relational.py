@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.operators.lineage import cut
+from feedlens.operators.lineage import cut, landed
 
 Key = tuple[str, bool]  # (column, descending)
 
@@ -154,6 +154,36 @@ def not_in(df: DataFrame, column: str, other: DataFrame, other_column: str) -> D
     return kept.where(other_empty | (~other_has_null & F.col(column).isNotNull()))
 
 
+#: Pairs of rows that a task of :func:`join_in_parts` makes, about.
+PAIRS_AT_ONCE = 2_000_000
+
+
+def join_in_parts(left: DataFrame, right: DataFrame, key: str, how: str = "inner", pairs: int | None = None) -> DataFrame:
+    """Join on ``key`` (``how``: inner or left) where a few keys make most of the pairs.
+
+    A hash join makes all pairs of a key in one task, and narrow rows that meet
+    many others are too few bytes for Spark to split. Here the left rows of such
+    a key are dealt into parts, each of which meets all right rows of the key,
+    and the number of tasks follows the number of pairs: a task makes about
+    ``pairs`` of them, by default ``PAIRS_AT_ONCE``. Both tables are read twice,
+    so they should be stored ones.
+    """
+    pairs = pairs or PAIRS_AT_ONCE
+    most = max(1, pairs // 4)
+    sizes = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__left"))
+    sizes = sizes.join(right.groupBy(key).agg(F.count(F.lit(1)).alias("__right")), key, "left")
+    sizes = landed(sizes.select(key, (F.col("__left") * F.coalesce("__right", F.lit(1))).alias("__pairs")), "pairs-per-key")
+    tasks = max(left.sparkSession.sparkContext.defaultParallelism, -(-(sizes.agg(F.sum("__pairs")).first()[0] or 0) // pairs))
+    # At most a few times as many keys as tasks are this large.
+    large = F.broadcast(sizes.where(F.col("__pairs") > most).select(key, F.ceil(F.col("__pairs") / most).alias("__parts")))
+    parts = F.when(F.col(key).isNull(), tasks).otherwise(F.coalesce("__parts", F.lit(1)))
+    dealt = left.join(large, key, "left").withColumn("__part", F.pmod(F.xxhash64(*left.columns), parts)).drop("__parts")
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("__parts", F.lit(1)) - 1))
+    met = right.join(large, key, "left").withColumn("__part", every).drop("__parts")
+    on = [key, "__part"]
+    return dealt.repartition(tasks, *on).join(met.repartition(tasks, *on), on, how).drop("__part")
+
+
 def count_rows(df: DataFrame) -> Column:
     """``COUNT(*)`` of ``df`` as a lazily evaluated scalar column."""
     return df.agg(F.count(F.lit(1))).scalar()

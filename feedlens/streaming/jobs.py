@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions import equals_ignoring_case_accents
+from feedlens.operators import join_in_parts
+from feedlens.operators.lineage import landed
 from feedlens.sources import load_table, table_path
 from feedlens.streaming.ledger import merge_batches, read_committed, write_batch_once
 
@@ -100,10 +102,13 @@ def run_hourly_post_likes(
 
 # Trending tags in sliding windows.
 
+# Windows start as often as this, and span so many of these slots.
+SLOT_MINUTES, SLOTS = 15, 4
+
 TRENDING_PARTIAL = T.StructType(
     [
         T.StructField("tag_id", T.LongType()),
-        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("slot", T.LongType()),
         T.StructField("user_id", T.LongType()),
         T.StructField("rows", T.LongType()),
     ]
@@ -111,26 +116,33 @@ TRENDING_PARTIAL = T.StructType(
 
 
 def trending_partials(batch: DataFrame, links: DataFrame) -> DataFrame:
-    """Per (tag, one-hour window starting every 15 minutes, liker): like rows in one batch."""
+    """Per (tag, 15-minute slot, liker): like rows in one batch. Slots are numbered from 1970."""
     per_post = (
         batch.where(F.col("photo_id").isNotNull() & F.col("created_at").isNotNull())
-        .select("photo_id", "user_id", F.window("created_at", "1 hour", "15 minutes").start.alias("window_start"))
-        .groupBy("photo_id", "window_start", "user_id")
+        .groupBy("photo_id", F.floor(_micros(F.col("created_at")) / (SLOT_MINUTES * 60_000_000)).cast("bigint").alias("slot"), "user_id")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    return (
-        per_post.join(links, "photo_id")
-        .groupBy("tag_id", F.col("window_start").cast("timestamp_ntz").alias("window_start"), "user_id")
-        .agg(F.sum("rows").alias("rows"))
-    )
+    met = join_in_parts(landed(per_post, "likes-by-slot"), links, "photo_id")
+    return met.groupBy("tag_id", "slot", "user_id").agg(F.sum("rows").alias("rows"))
 
 
 def trending_tags_table(spark: SparkSession, sink: str, tags: DataFrame) -> DataFrame:
-    """Like rows and likers per (tag, window) merged from every landed batch, with tag names."""
-    parts = read_committed(spark, sink, TRENDING_PARTIAL)
-    merged = parts.groupBy("tag_id", "window_start").agg(
-        F.sum("rows").cast("bigint").alias("likes"), F.count_distinct("user_id").cast("bigint").alias("likers")
+    """Like rows and likers per (tag, window) merged from every landed batch, with tag names.
+
+    A slot's likes belong to the window that starts with it and the three
+    before. Its liker is new only to those windows that start after the liker's
+    previous slot, so likers are added up and never kept as sets.
+    """
+    parts = _summed(read_committed(spark, sink, TRENDING_PARTIAL), "tag_id", "slot", "user_id")
+    previous = F.lag("slot").over(Window.partitionBy("tag_id", "user_id").orderBy("slot"))
+    windows = F.explode(F.sequence(F.col("slot") - (SLOTS - 1), F.col("slot"))).alias("first_slot")
+    spread = parts.withColumn("previous", previous).select("tag_id", "user_id", "rows", "previous", windows)
+    new = F.col("user_id").isNotNull() & (F.col("previous").isNull() | (F.col("first_slot") > F.col("previous")))
+    merged = spread.groupBy("tag_id", "first_slot").agg(
+        F.sum("rows").cast("bigint").alias("likes"), F.count_if(new).cast("bigint").alias("likers")
     )
+    epoch, minutes = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("first_slot") * SLOT_MINUTES
+    merged = merged.withColumn("window_start", F.timestamp_add("MINUTE", minutes, epoch))
     names = tags.select(F.col("id").alias("tag_id"), "tag_name")
     return merged.join(names, "tag_id").select("tag_id", "window_start", "tag_name", "likes", "likers")
 
@@ -142,6 +154,7 @@ def run_trending_tags(
     tags = load_table(spark, source, "tags")
     known = tags.select(F.col("id").alias("tag_id")).where(F.col("tag_id").isNotNull()).distinct()
     links = load_table(spark, source, "photo_tags").select("photo_id", "tag_id").distinct().join(known, "tag_id", "left_semi")
+    links = landed(links, "known-links")
     stream = stream_source(spark, source, "likes", max_files_per_trigger)
     _run(
         stream,
@@ -149,7 +162,7 @@ def run_trending_tags(
         sink,
         TRENDING_PARTIAL,
         lambda batch: trending_partials(batch, links),
-        lambda parts: _summed(parts, "tag_id", "window_start", "user_id"),
+        lambda parts: _summed(parts, "tag_id", "slot", "user_id"),
     )
     return trending_tags_table(spark, sink, tags)
 
