@@ -26,8 +26,12 @@ SINGLE = 128
 ENDINGS = recurrent.UNITS - SINGLE
 #: Most frequent words whose counts every task holds; the counts of others are joined.
 COMMON = 100_000
-#: Documents that the network learns from, and the longest among them in characters.
-LEARNED, LONGEST = 3000, 20_000
+#: The network learns in rounds, each from the texts whose hash is in its share of 16; between rounds weights are averaged.
+ROUNDS = ((0, 1), (1, 4), (4, 16))
+#: A task with fewer tokens than this reads them again, at most so many times.
+ENOUGH, PASSES = 500_000, 20
+#: Tasks that average the weights which others learned.
+AVERAGING = 8
 #: The end of a text as a word.
 END = np.int64(-7046029254386353131)
 
@@ -103,8 +107,61 @@ def _score(batch: pa.RecordBatch, model: Model) -> Iterator[pa.RecordBatch]:
     )
 
 
+def _packed(weights: recurrent.Weights, tokens: int) -> pa.RecordBatch:
+    flat = np.concatenate([weights[k].ravel() for k in sorted(weights)]).astype("<f4")
+    return pa.RecordBatch.from_arrays([pa.array([flat.tobytes()]), pa.array([tokens])], names=["weights", "tokens"])
+
+
+def _unpacked(rows: pa.Table, like: recurrent.Weights) -> tuple[recurrent.Weights, int]:
+    """The mean of packed weights, each counted by its tokens, and all tokens; ``like`` if there are none."""
+    tokens, total = 0, np.zeros(sum(x.size for x in like.values()))
+    for packed, n in zip(rows["weights"], rows["tokens"].to_pylist()):
+        total += np.frombuffer(packed.as_py(), dtype="<f4") * float(n)
+        tokens += n
+    if not tokens:
+        return like, 0
+    cuts = np.cumsum([like[k].size for k in sorted(like)])[:-1]
+    return {k: x.reshape(like[k].shape).astype(np.float32) for k, x in zip(sorted(like), np.split(total / tokens, cuts))}, tokens
+
+
+def _learn(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    """Weights after a task has learned from all of its texts."""
+    units = []
+    for batch in batches:
+        data, offsets = string_bytes(batch.column("text"))
+        for low, high in groups(offsets):
+            hashes, endings, _ = _tokens(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
+            units.append(_units(model, hashes, endings)[0].astype(np.uint8))
+    if units:
+        every = np.concatenate(units)
+        passes = int(np.clip(ENOUGH // len(every), 1, PASSES))
+        yield _packed(recurrent.train_on(model.weights, every, passes), len(every))
+
+
+def _average(batches: Iterator[pa.RecordBatch], like: recurrent.Weights) -> Iterator[pa.RecordBatch]:
+    mean, tokens = like, 0
+    for batch in batches:
+        new, n = _unpacked(pa.Table.from_batches([batch]), like)
+        if n:
+            mean = {k: (mean[k] * tokens + new[k] * n) / (tokens + n) for k in like}
+            tokens += n
+    if tokens:
+        yield _packed(mean, tokens)
+
+
+def _trained(texts: DataFrame, model: Model) -> recurrent.Weights:
+    """Weights learned from every text: tasks learn from their own texts, and their weights are averaged after each round."""
+    fields, share = "weights binary, tokens bigint", F.pmod(F.xxhash64("text_hash", "doc_id"), F.lit(16))
+    for low, high in ROUNDS:
+        chosen = texts.where((share >= low) & (share < high)).select("text")
+        learned = chosen.mapInArrow(partial(_learn, model=model), fields)
+        means = learned.repartition(AVERAGING).mapInArrow(partial(_average, like=model.weights), fields)
+        model = model._replace(weights=_unpacked(means.toArrow(), model.weights)[0])
+    return model.weights
+
+
 def _fit(texts: DataFrame, counts: DataFrame) -> Model:
-    """Take the common words and unit totals from all counts, and train the network on a bounded sample."""
+    """Take the common words and unit totals from all counts, and train the network on all texts."""
     top = counts.orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
     common, n = top["word"].to_numpy(), top["n"].to_numpy()
     single = np.full(len(common), -1)
@@ -125,12 +182,8 @@ def _fit(texts: DataFrame, counts: DataFrame) -> Model:
     np.subtract.at(totals, ending[own] - SINGLE, n[own] + 1)
     np.subtract.at(unit_counts, ending[own], n[own])
     unit_counts[single[single >= 0]] = n[single >= 0]
-    model = Model(common[order], n[order], single[order], None)
-    sample = texts.where(F.length("text") <= LONGEST).orderBy(F.xxhash64("text_hash", F.lit(3)), "doc_id").limit(LEARNED).select("text").toArrow()
-    data, offsets = string_bytes(sample["text"].combine_chunks())
-    hashes, endings, _ = _tokens(data, offsets)
-    weights = recurrent.train(_units(model, hashes, endings)[0], unit_counts)
-    return model._replace(weights=weights | {"ending_totals": totals})
+    model = Model(common[order], n[order], single[order], recurrent.start(unit_counts))
+    return model._replace(weights=_trained(texts, model) | {"ending_totals": totals})
 
 
 def text_probabilities(docs: DataFrame, learn: Column | None = None) -> DataFrame:
@@ -145,9 +198,9 @@ def text_probabilities(docs: DataFrame, learn: Column | None = None) -> DataFram
     - ``base_score``: log10-probability by word counts alone, add-one smoothed;
     - ``score``: log10-probability of the text under the model.
 
-    A null text is an empty one and has one token, its end. Word counts cover
-    all training documents; the network's weights are fitted on ``LEARNED``
-    of them. Other columns are ignored.
+    A null text is an empty one and has one token, its end. Word counts and
+    the network's weights come from all training documents. Other columns are
+    ignored.
     """
     texts = docs.withColumn("__learn", F.lit(True) if learn is None else learn)
     texts = texts.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.xxhash64("text").alias("text_hash"), "__learn")

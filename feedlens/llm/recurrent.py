@@ -55,11 +55,20 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
+def _members(units: np.ndarray) -> list[tuple[np.ndarray, slice]]:
+    """For each group in use, where its units are in ``units`` and which columns of the output layer tell them apart."""
+    group = (units // SIZE).astype(np.uint8)
+    order = np.argsort(group, kind="stable")
+    cuts = np.searchsorted(group[order], np.arange(GROUPS + 1))
+    return [(order[a:b], slice(GROUPS + g * SIZE, GROUPS + (g + 1) * SIZE)) for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+
+
 def _outputs(w: Weights, states: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-probabilities of all groups, and of the units in the right group."""
-    logits = states @ w["output"] + w["bias"]
-    inner = logits[:, GROUPS:].reshape(-1, GROUPS, SIZE)[np.arange(len(units)), units // SIZE]
-    return _log_softmax(logits[:, :GROUPS]), _log_softmax(inner)
+    inner = np.empty((len(units), SIZE), dtype=np.float32)
+    for rows, columns in _members(units):
+        inner[rows] = states[rows] @ w["output"][:, columns] + w["bias"][columns]
+    return _log_softmax(states @ w["output"][:, :GROUPS] + w["bias"][:GROUPS]), _log_softmax(inner)
 
 
 def _gradients(w: Weights, units: np.ndarray, before: np.ndarray, state: np.ndarray) -> tuple[Weights, np.ndarray, float]:
@@ -75,17 +84,18 @@ def _gradients(w: Weights, units: np.ndarray, before: np.ndarray, state: np.ndar
     groups, inner = _outputs(w, states, flat)
     rows = np.arange(len(flat))
     loss = -(groups[rows, flat // SIZE] + inner[rows, flat % SIZE]).mean()
-    error = np.zeros((len(flat), GROUPS + UNITS), dtype=np.float32)
-    error[:, :GROUPS] = np.exp(groups)
+    error, local = np.exp(groups), np.exp(inner)
     error[rows, flat // SIZE] -= 1
-    local = np.exp(inner)
     local[rows, flat % SIZE] -= 1
-    error[:, GROUPS:].reshape(-1, GROUPS, SIZE)[rows, flat // SIZE] = local
-    error /= len(flat)
-    g = {"output": states.T @ error, "bias": error.sum(axis=0), "input": np.zeros_like(w["input"]), "state": np.zeros_like(w["state"])}
-    g["gates"] = np.zeros_like(w["gates"])
-    down = (error @ w["output"].T).reshape(steps, -1, HIDDEN)
-    carried = np.zeros_like(state)
+    error, local = error / len(flat), local / len(flat)
+    g = {k: np.zeros_like(x) for k, x in w.items()}
+    g["output"][:, :GROUPS], g["bias"][:GROUPS] = states.T @ error, error.sum(axis=0)
+    down = error @ w["output"][:, :GROUPS].T
+    for own, columns in _members(flat):
+        g["output"][:, columns], g["bias"][columns] = states[own].T @ local[own], local[own].sum(axis=0)
+        down[own] += local[own] @ w["output"][:, columns].T
+    down = down.reshape(steps, -1, HIDDEN)
+    carried, given = np.zeros_like(state), np.empty((steps, len(state), 3 * HIDDEN), dtype=np.float32)
     for t in reversed(range(steps)):
         old, update, reset, new, kept = tape[t]
         d = down[t] + carried
@@ -93,26 +103,36 @@ def _gradients(w: Weights, units: np.ndarray, before: np.ndarray, state: np.ndar
         d_update = d * (old - new) * update * (1 - update)
         d_reset = d_new * kept * reset * (1 - reset)
         d_kept = np.concatenate([d_update, d_reset, d_new * reset], axis=1)
-        np.add.at(g["input"], before[:, t], np.concatenate([d_update, d_reset, d_new], axis=1))
+        given[t] = np.concatenate([d_update, d_reset, d_new], axis=1)
         g["state"] += old.T @ d_kept
         g["gates"] += d_kept.sum(axis=0)
         carried = (d * update + d_kept @ w["state"].T) * (before[:, t] != 0)[:, None]
+    order = np.argsort(before.T.ravel(), kind="stable")
+    used, at = np.unique(before.T.ravel()[order], return_index=True)
+    g["input"][used] = np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], at, axis=0)
     return g, state, float(loss)
 
 
 def train(units: np.ndarray, counts: np.ndarray, passes: int = 2, rate: float = 0.01) -> Weights:
     """Fit to texts joined in ``units``, each ended by unit 0; ``counts`` are the units' counts in the whole corpus."""
-    w = start(counts)
-    length = (len(units) // STREAMS) // WINDOW * WINDOW
-    if not length:
+    return train_on(start(counts), units, passes, rate)
+
+
+def train_on(w: Weights, units: np.ndarray, passes: int = 1, rate: float = 0.01) -> Weights:
+    """Weights that begin as ``w`` and are fitted to all of ``units``; long input is read in more streams at once."""
+    if not len(units):
         return w
-    streams = units[: STREAMS * length].reshape(STREAMS, length)
-    before = np.concatenate([np.zeros((STREAMS, 1), dtype=units.dtype), streams[:, :-1]], axis=1)
+    w = {k: x.copy() for k, x in w.items()}
+    count = int(np.clip(len(units) // (WINDOW * 200), STREAMS, 4 * STREAMS))
+    # The last windows are filled up with units from the beginning.
+    length = -(-len(units) // (count * WINDOW)) * WINDOW
+    streams = np.resize(units, count * length).reshape(count, length)
+    before = np.concatenate([np.zeros((count, 1), dtype=units.dtype), streams[:, :-1]], axis=1)
     first = {k: np.zeros_like(v) for k, v in w.items()}
     second = {k: np.zeros_like(v) for k, v in w.items()}
     total, done = passes * (length // WINDOW), 0
     for _ in range(passes):
-        state = np.zeros((STREAMS, HIDDEN), dtype=np.float32)
+        state = np.zeros((count, HIDDEN), dtype=np.float32)
         for low in range(0, length, WINDOW):
             g, state, _ = _gradients(w, streams[:, low : low + WINDOW], before[:, low : low + WINDOW], state)
             done += 1

@@ -203,6 +203,13 @@ def test_text_probabilities_count_all_tokens(docs):
     assert len(rows) == docs.count() and all(r.score < 0 and r.base_score < 0 and r.n_tokens >= 1 for r in rows)
 
 
+def test_the_network_learns_from_long_texts_too(spark):
+    # Made-up texts of 40,000 characters in which every word follows from the one before.
+    texts = spark.createDataFrame([(i, "red green blue " * 2700) for i in range(12)], "doc_id bigint, text string")
+    for row in text_probabilities(texts).collect():
+        assert row.score > 0.5 * row.base_score
+
+
 def test_leading_axes_equal_the_full_decomposition():
     rng = np.random.default_rng(0)
     rows = (rng.random((900, 300)) * 0.9 ** np.arange(300)).astype(np.float32)
