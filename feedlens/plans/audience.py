@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import year_month
+from feedlens.operators import join_in_parts
 from feedlens.operators.lineage import landed
+from feedlens.operators.relational import PAIRS_AT_ONCE
 from feedlens.sources import Network
 
 
@@ -84,8 +86,8 @@ def engagement_cube(net: Network) -> DataFrame:
     comments = net.comments.where(F.col("created_at").isNotNull()).select("user_id", "photo_id", day, none.alias("likes"), one.alias("comments"))
     months = net.users.select(F.col("id").alias("user_id"), year_month(F.col("created_at")).alias("signup_month"))
     events = likes.unionByName(comments).groupBy("user_id", "photo_id", "weekday").agg(F.sum("likes").alias("likes"), F.sum("comments").alias("comments"))
-    # Read from files, so that a viral post can be split where it meets its hashtags.
     events = landed(events.join(months, "user_id", "left"), "weekday-events")
     links = landed(net.photo_tags.select("photo_id", "tag_id").distinct(), "hashtag-links")
-    tagged = events.join(links, "photo_id", "left")
+    # Every pair becomes a row in each of four subtotals.
+    tagged = join_in_parts(events, links, "photo_id", "left", PAIRS_AT_ONCE // 4)
     return _subtotals(events, with_tags=False).unionByName(_subtotals(tagged, with_tags=True))
