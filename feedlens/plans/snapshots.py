@@ -16,6 +16,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.operators import join_in_parts
+from feedlens.operators.lineage import landed
 from feedlens.sources import Network
 from feedlens.sources.sinks import is_committed, list_folders, new_run_id, record, write_new
 
@@ -50,7 +52,7 @@ def daily_engagement(net: Network, days: Iterable[dt.date] | None = None) -> Dat
 
     events = per_post(net.likes, "like").unionByName(per_post(net.comments, "comment"))
     by_actor = (
-        events.join(owners, "photo_id", "inner")
+        join_in_parts(landed(events, "daily-events"), owners, "photo_id")
         .groupBy("day", "owner", "user_id")
         .agg(
             F.sum(F.when(F.col("kind") == "like", F.col("rows")).otherwise(0)).alias("likes"),
