@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import exact_ratio, fold_tag_name, month_start, scaled_round
-from feedlens.operators import dense_rank_by, rows_at_max
+from feedlens.operators import dense_rank_by, join_in_parts, rows_at_max
 from feedlens.operators.lineage import landed
 from feedlens.plans.measures import post_engagement
 from feedlens.sources import Network
@@ -202,7 +202,7 @@ def tag_engagement(net: Network) -> DataFrame:
 def tag_monthly_trend(net: Network) -> DataFrame:
     """Per tag and calendar month: new tagged posts and the like rows and likers they drew."""
     known = net.tags.select(F.col("id").alias("tag_id")).where(F.col("tag_id").isNotNull()).distinct()
-    links = _bridge(net).join(known, "tag_id", "left_semi")
+    links = landed(_bridge(net).join(known, "tag_id", "left_semi"), "known-links")
     posts = (
         net.photos.where(F.col("created_at").isNotNull())
         .select(F.col("id").alias("photo_id"), month_start(F.col("created_at")).alias("month"))
@@ -217,7 +217,7 @@ def tag_monthly_trend(net: Network) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     likes = (
-        like_rows.join(links, "photo_id", "inner")
+        join_in_parts(landed(like_rows, "monthly-likes"), links, "photo_id")
         .groupBy("tag_id", "month", "user_id")
         .agg(F.sum("rows").alias("rows"))
         .groupBy("tag_id", "month")
