@@ -101,7 +101,6 @@ def best_tags_per_user(net: Network) -> DataFrame:
         .join(commented, "photo_id", "left_semi")
         .join(posts, "photo_id", "inner")
     )
-    # Read back from files, the links have no partitioning, so a viral post's likers can be split below.
     links = landed(links.select("photo_id", "user_id", "tag_id"), "creator-tags")
     keys = links.select("user_id", "tag_id").distinct()
 
@@ -110,7 +109,7 @@ def best_tags_per_user(net: Network) -> DataFrame:
             "photo_id", F.col("user_id").alias("person")
         ).distinct()
         return (
-            pairs.join(links, "photo_id", "inner")
+            join_in_parts(landed(pairs, name), links, "photo_id")
             .select("user_id", "tag_id", "person")
             .distinct()
             .groupBy("user_id", "tag_id")
