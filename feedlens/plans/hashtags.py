@@ -29,7 +29,7 @@ def _people_per_tag(links: DataFrame, events: DataFrame, name: str) -> DataFrame
         "photo_id", "user_id"
     ).distinct()
     return (
-        pairs.join(links, "photo_id", "inner")
+        join_in_parts(landed(pairs, name), links, "photo_id")
         .select("tag_id", "user_id")
         .distinct()
         .groupBy("tag_id")
@@ -61,7 +61,7 @@ def tags_per_post_all(net: Network) -> DataFrame:
 
 def tag_reach_ranking(net: Network) -> DataFrame:
     """Rank tags densely by posts using them, then distinct likers, then fewest distinct commenters."""
-    links = _bridge(net)
+    links = landed(_bridge(net), "hashtag-links")
     posts = links.groupBy("tag_id").agg(F.count(F.lit(1)).alias("post_count"))
     likers = _people_per_tag(links, net.likes, "likers")
     commenters = _people_per_tag(links, net.comments, "commenters")
