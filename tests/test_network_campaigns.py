@@ -130,6 +130,27 @@ def test_pairs_that_need_the_crowded_posts_are_found(spark):
     assert got == [(7, 8, 3, START, START + 5 * minute)]
 
 
+def test_only_accounts_that_can_be_in_a_pair_are_paired(spark):
+    # Made-up likes as (post, account, stretch): accounts 1 and 2 are in company on three posts, account 3 on two, account 4 never.
+    rows = [(p, u, p + u) for p in (1, 2, 3) for u in (1, 2)] + [(1, 3, 4), (2, 3, 5), (3, 3, 90), *[(p, 4, 50) for p in (1, 2, 3)]]
+    likes = spark.createDataFrame(rows, "photo_id bigint, user_id bigint, slot bigint")
+    assert {r.user_id for r in spam._able_to_meet(likes, 3).collect()} == {1, 2}
+
+
+def test_coordinated_pairs_equal_brute_force(spark):
+    # Made-up likes of few accounts within two hours, some at the same moment and some repeated.
+    rng = random.Random(3)
+    likes = [(rng.randrange(25), rng.randrange(12), START + dt.timedelta(seconds=30 * rng.randrange(240))) for _ in range(900)]
+    posts, times = defaultdict(set), defaultdict(list)
+    for u, p, at in likes:
+        for v, q, other in likes:
+            if p == q and u < v and abs(at - other) <= dt.timedelta(minutes=5):
+                posts[u, v].add(p)
+                times[u, v] += [at, other]
+    want = sorted((*pair, len(found), min(times[pair]), max(times[pair])) for pair, found in posts.items() if len(found) >= 3)
+    assert want and sorted(map(tuple, spam.coordinated_likes(_network(spark, likes=likes)).collect())) == want
+
+
 def _reduced(text: str | None) -> str:
     folded = re.sub(f"(?<![^{WHITE}])@[^{WHITE}]+", "", (text or "").casefold())
     return re.sub(f"[{WHITE}]+", " ", folded).strip(" ")
