@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.lineage import cut, landed
@@ -154,6 +154,20 @@ def not_in(df: DataFrame, column: str, other: DataFrame, other_column: str) -> D
     return kept.where(other_empty | (~other_has_null & F.col(column).isNotNull()))
 
 
+#: Rows that a task groups or sorts at a time, about.
+ROWS_AT_ONCE = 500_000
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Into how many tasks to deal ``rows`` that are grouped or sorted.
+
+    Adaptive execution sizes tasks by compressed bytes. Rows of a few integers
+    compress to a few bytes each, so such a task can hold many millions of
+    rows, which take gigabytes once they are unpacked and sorted.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_AT_ONCE))
+
+
 #: Pairs of rows that a task of :func:`join_in_parts` makes, about.
 PAIRS_AT_ONCE = 2_000_000
 

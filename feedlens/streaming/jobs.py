@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions import equals_ignoring_case_accents
-from feedlens.operators import join_in_parts
+from feedlens.operators import join_in_parts, tasks_for
 from feedlens.operators.lineage import landed
 from feedlens.sources import load_table, table_path
 from feedlens.streaming.ledger import merge_batches, read_committed, write_batch_once
@@ -190,7 +190,9 @@ def _micros(ts):
 def session_partials(batch: DataFrame) -> DataFrame:
     """Per (account, gap-wide time bucket): first and last event and events of each kind."""
     events = batch.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
-    return events.groupBy("user_id", F.floor(_micros(F.col("created_at")) / _BUCKET_MICROS).cast("bigint").alias("bucket")).agg(
+    events = events.withColumn("bucket", F.floor(_micros(F.col("created_at")) / _BUCKET_MICROS).cast("bigint"))
+    dealt = events.repartition(tasks_for(batch.sparkSession, batch.count()), "user_id", "bucket")
+    return dealt.groupBy("user_id", "bucket").agg(
         F.min("created_at").alias("first_at"),
         F.max("created_at").alias("last_at"),
         F.count_if(F.col("kind") == "like").cast("bigint").alias("likes"),
@@ -213,9 +215,10 @@ def sessions_from_partials(parts: DataFrame) -> DataFrame:
     Buckets are as wide as the gap, so events inside one bucket always share a
     session and a session can start only at a bucket's first event. Each
     account contributes at most one row per bucket, so the per-account window
-    is bounded by the time span covered, not by how many events it has.
+    is bounded by the time span covered, not by how many events it has. The
+    rows are dealt by account once, into tasks of a bounded number of rows.
     """
-    buckets = _merged_buckets(parts)
+    buckets = _merged_buckets(parts.repartition(tasks_for(parts.sparkSession, parts.count()), "user_id"))
     order = Window.partitionBy("user_id").orderBy("bucket")
     previous_bucket = F.lag("bucket").over(order)
     gap = F.timestamp_diff("MICROSECOND", F.lag("last_at").over(order), F.col("first_at"))

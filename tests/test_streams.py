@@ -7,6 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from feedlens.operators import relational
 from feedlens.sources import load_table
 from feedlens.streaming import jobs as streams
 from feedlens.streaming.ledger import write_batch_once
@@ -61,6 +62,17 @@ def test_sessions_survive_a_restart_and_merge_across_batches(spark, small_dir):
     assert_same_rows([tuple(r) for r in result.collect()], [tuple(r) for r in once.collect()])
 
 
+def test_sessions_are_built_by_tasks_of_bounded_size(spark, small_dir, monkeypatch):
+    events = load_table(spark, small_dir, "likes").select("user_id", "created_at", F.lit("like").alias("kind"))
+    whole = streams.sessions_from_partials(streams.session_partials(events))
+    want = [tuple(r) for r in whole.collect()]
+    monkeypatch.setattr(relational, "ROWS_AT_ONCE", 50)
+    parts = streams.session_partials(events)
+    sessions = streams.sessions_from_partials(parts)
+    assert min(parts.rdd.getNumPartitions(), sessions.rdd.getNumPartitions()) >= parts.count() / 50 > 8
+    assert_same_rows([tuple(r) for r in sessions.collect()], want)
+
+
 def test_replayed_batch_is_landed_once(spark):
     work = tempfile.mkdtemp(prefix="feedlens-ledger-")
     df = spark.range(5).select(F.col("id").alias("v"))
