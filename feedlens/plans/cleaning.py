@@ -123,7 +123,7 @@ REFERENCES: dict[str, dict[str, str | None]] = {
     "user_interactions": {"id": None, "user_id": "users"},
 }
 STATUSES = ["null_key", "dangling", "repeated", "kept"]
-#: Repeats of one row that a task writes at a time.
+#: Copies of one row that a task writes at a time.
 REPEATS_AT_ONCE = 100_000
 
 
@@ -154,20 +154,22 @@ def clean_network(net: Network, clean: str, held_back: str) -> DataFrame:
     counts = []
     for name, references in REFERENCES.items():
         table = net.table(name)
-        marked = landed(_referring(table, references, known).select(*table.columns, "status"), f"marked-{name}")
-        # Equal rows are counted within each task first, so that one stored very many times is no hot key.
-        unique = landed(marked.where("status IS NULL").groupBy(*table.columns).agg(F.count(F.lit(1)).alias("__rows")), f"unique-{name}")
+        # Equal rows are counted within each task first, so that one stored very many times is no hot key, and each is looked up and stored once.
+        unique = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("__rows"))
+        marked = landed(_referring(unique, references, known).select(*table.columns, "__rows", "status"), f"marked-{name}")
+        usable = F.col("status").isNull()
         kept = f"{clean.rstrip('/')}/{name}"
-        write_new(unique.drop("__rows"), kept)
-        # The n - 1 repeats are written out in runs of bounded length.
-        runs = unique.where("__rows > 1").withColumn("__start", F.explode(F.sequence(F.lit(1), F.col("__rows") - 1, F.lit(REPEATS_AT_ONCE))))
-        last = F.least(F.col("__rows") - 1, F.col("__start") + (REPEATS_AT_ONCE - 1))
-        repeats = runs.withColumn("__n", F.explode(F.sequence("__start", last))).select(*table.columns, F.lit("repeated").alias("status"))
-        write_new(marked.where("status IS NOT NULL").unionByName(repeats), f"{held_back.rstrip('/')}/{name}")
+        write_new(marked.where(usable).select(*table.columns), kept)
+        # Rows held back are written as often as they were stored, in runs of bounded length.
+        held = marked.withColumn("__rows", F.col("__rows") - usable.cast("bigint")).fillna("repeated", ["status"]).where("__rows > 0")
+        runs = held.withColumn("__start", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__rows"), F.lit(REPEATS_AT_ONCE).cast("bigint"))))
+        last = F.least(F.col("__rows"), F.col("__start") + (REPEATS_AT_ONCE - 1))
+        write_new(runs.withColumn("__n", F.explode(F.sequence("__start", last))).select(*table.columns, "status"), f"{held_back.rstrip('/')}/{name}")
         if "id" in references:
             known[name] = net.spark.read.schema(table.schema).parquet(kept).select("id").distinct()
-        held = net.spark.read.parquet(f"{held_back.rstrip('/')}/{name}").groupBy("status").agg(F.count(F.lit(1)).alias("n"))
-        tally = held.unionByName(unique.agg(F.count(F.lit(1)).alias("n")).select(F.lit("kept").alias("status"), "n"))
+        tally = held.groupBy("status").agg(F.sum("__rows").alias("n")).unionByName(
+            marked.where(usable).agg(F.count(F.lit(1)).alias("n")).select(F.lit("kept").alias("status"), "n")
+        )
         counts.append(tally.select(F.lit(name).alias("table_name"), "*"))
     totals = reduce(DataFrame.unionByName, counts).groupBy("table_name")
     each = [F.coalesce(F.sum(F.when(F.col("status") == s, F.col("n"))), F.lit(0)).cast("bigint").alias(s) for s in STATUSES]

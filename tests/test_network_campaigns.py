@@ -11,6 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from feedlens.operators.lineage import landed
 from feedlens.plans import campaigns, cleaning, forecast, hashtags, reach, spam
 from feedlens.sources import Network, load_table, struct_type
 
@@ -196,3 +197,11 @@ def test_cleaned_tables_are_a_source_that_stays_clean(spark, monkeypatch):
     assert sorted(map(repr, map(tuple, [*held, *kept]))) == sorted(map(repr, likes))
     again = cleaning.clean_network(Network.load(spark, f"{work}/a"), f"{work}/c", f"{work}/d").collect()
     assert {r.table_name: r.rows_read for r in again} == {r.table_name: r.kept for r in again} == {t: r.kept for t, r in first.items()}
+
+
+def test_cleaning_stores_each_table_once_besides_its_results(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(cleaning, "landed", lambda df, name: stored.append(name) or landed(df, name))
+    work = tempfile.mkdtemp(prefix="feedlens-clean-")
+    cleaning.clean_network(_network(spark, users=[(1, "a", START)] * 3), f"{work}/a", f"{work}/b")
+    assert len(stored) == len(cleaning.REFERENCES)
