@@ -6,14 +6,20 @@ creator c is scored for account u as ``likers(p) * (1 + affinity(u, c))``, and
 u gets the ``k`` best-scored posts it has not liked and does not own, ties to
 the smaller post id.
 
-The exact top ``k`` needs no scoring of every account against every post. For
-a fixed creator the score rises with popularity, so the posts of c that can
-make u's list are among c's ``k + affinity(u, c)`` most popular (u liked
-``affinity(u, c)`` of them). A post of a creator u never liked scores its bare
-popularity, and every post scores at least that, so such a post can only make
-the list if it is among the ``k + liked(u) + own(u)`` most popular posts
-overall. The candidates are exactly those positions: ``k`` rows per (account,
-creator) pair and per account, plus one per like and per own post, with no cap.
+The exact top ``k`` needs no scoring of every account against every post. A
+post of a creator u never liked scores its bare popularity, and every post
+scores at least that, so such a post can only make the list if it is among the
+``k + liked(u) + own(u)`` most popular posts overall. At least ``k`` of these are
+open to u, so the popularity of the last one, u's ``floor``, is a score that
+every post on u's list reaches. For a fixed creator c the score rises with
+popularity, so the posts of c that can make the list are among c's
+``k + affinity(u, c)`` most popular (u liked ``affinity(u, c)`` of them), and c
+can be left out for u if even its most popular post scores below the floor.
+The candidates are exactly those positions, with no cap.
+
+A candidate brings its creator's affinity along. One found only in the global
+order counts without it: either u never liked its creator, or ``k`` better posts
+of that creator are candidates too, and it can't make the list anyway.
 
 Positions are asked for by equi-joins on (creator, position) and on the global
 position. Every account asks for the first global positions, so the head of
@@ -31,6 +37,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import exact_ratio
 from feedlens.operators import cut, position_in_group, position_overall
+from feedlens.operators.lineage import landed
 from feedlens.sources import Network
 
 # Global positions up to this bound are joined by broadcast: each account asks for the first
@@ -80,35 +87,45 @@ def like_recommendations(net: Network, k: int = 10) -> DataFrame:
     account's affinity to the creator, 0 if none), post_likers (the post's
     distinct likers), score and position 1..k.
     """
-    liked = liked_pairs(net)
-    posts = scored_posts(net, liked)
-    affinity = creator_affinity(liked, posts)
-    from_creators = affinity.select(
-        "user_id", "owner_id", (F.col("creator_likes") + F.lit(k)).alias("upto")
-    ).select("user_id", "owner_id", _positions("upto", "owner_rank"))
-    by_creator = from_creators.join(posts.select("owner_id", "owner_rank", "photo_id"), ["owner_id", "owner_rank"])
-
+    liked = landed(liked_pairs(net), "liked-posts")
+    posts = landed(scored_posts(net, liked), "scored-posts")
     own = posts.groupBy(F.col("owner_id").alias("user_id")).agg(F.count(F.lit(1)).alias("own_posts"))
     accounts = liked.groupBy("user_id").agg(F.count(F.lit(1)).alias("liked_posts")).join(own, "user_id", "left")
-    reach = accounts.select(
-        "user_id", (F.col("liked_posts") + F.coalesce("own_posts", F.lit(0)) + F.lit(k)).alias("upto")
-    ).select("user_id", _positions("upto", "global_rank"))
-    ranked = posts.select("global_rank", "photo_id")
+    accounts = landed(accounts.select("user_id", (F.col("liked_posts") + F.coalesce("own_posts", F.lit(0)) + F.lit(k)).alias("upto")), "asked-positions")
+    ranked = posts.select("global_rank", "photo_id", "owner_id", "post_likers")
     head = F.broadcast(ranked.where(F.col("global_rank") <= BROADCAST_HEAD))
     tail = ranked.where(F.col("global_rank") > BROADCAST_HEAD)
-    overall = reach.where(F.col("global_rank") <= BROADCAST_HEAD).join(head, "global_rank").unionByName(
-        reach.where(F.col("global_rank") > BROADCAST_HEAD).join(tail, "global_rank")
+
+    def at_positions(asked: DataFrame) -> DataFrame:
+        near, far = F.col("global_rank") <= BROADCAST_HEAD, F.col("global_rank") > BROADCAST_HEAD
+        return asked.where(near).join(head, "global_rank").unionByName(asked.where(far).join(tail, "global_rank"))
+
+    # An account that asks for more positions than there are posts has no floor.
+    floors = at_positions(accounts.withColumnRenamed("upto", "global_rank")).select("user_id", F.col("post_likers").alias("floor"))
+    best = posts.where("owner_rank = 1").select("owner_id", F.col("post_likers").alias("best_likers"))
+    hopeful = (
+        creator_affinity(liked, posts)
+        .join(best, "owner_id")
+        .join(floors, "user_id", "left")
+        .withColumn("floor", F.coalesce("floor", F.lit(0)))
+        .where(F.col("best_likers") * (F.col("creator_likes") + 1) >= F.col("floor"))
+    )
+    hopeful = landed(hopeful.select("user_id", "owner_id", "creator_likes", "floor"), "creator-affinities")
+    by_creator = (
+        hopeful.withColumn("upto", F.col("creator_likes") + F.lit(k))
+        .select("user_id", "owner_id", "creator_likes", "floor", _positions("upto", "owner_rank"))
+        .join(posts.select("owner_id", "owner_rank", "photo_id", "post_likers"), ["owner_id", "owner_rank"])
+        .where(F.col("post_likers") * (F.col("creator_likes") + 1) >= F.col("floor"))
     )
+    overall = at_positions(accounts.select("user_id", _positions("upto", "global_rank"))).withColumn("creator_likes", F.lit(0).cast("bigint"))
 
+    columns = ["user_id", "photo_id", "owner_id", "post_likers", "creator_likes"]
     candidates = (
-        by_creator.select("user_id", "photo_id")
-        .unionByName(overall.select("user_id", "photo_id"))
-        .distinct()
-        .join(posts.select("photo_id", "owner_id", "post_likers"), "photo_id")
-        .where(F.col("owner_id") != F.col("user_id"))
+        by_creator.select(*columns)
+        .unionByName(overall.where(F.col("owner_id") != F.col("user_id")).select(*columns))
+        .groupBy("user_id", "photo_id")
+        .agg(*[F.max(c).alias(c) for c in columns[2:]])
         .join(liked, ["user_id", "photo_id"], "left_anti")
-        .join(affinity, ["user_id", "owner_id"], "left")
-        .withColumn("creator_likes", F.coalesce("creator_likes", F.lit(0)).cast("bigint"))
         .withColumn("score", F.col("post_likers") * (F.col("creator_likes") + F.lit(1)))
     )
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("photo_id"))

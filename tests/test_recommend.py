@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedlens import jobs
 from feedlens.operators import position_in_group, position_overall
+from feedlens.operators.lineage import landed
 from feedlens.plans.recommend import like_recommendations
 from feedlens.sources import Network, load_table
 
@@ -112,6 +113,19 @@ def test_recommendations_with_a_short_broadcast_head(spark, monkeypatch):
     assert got == _brute_force(likes, photos)
 
 
+def test_creators_who_cannot_make_a_list_are_not_looked_up(spark, monkeypatch):
+    from feedlens.plans import recommend
+
+    stored = {}
+    monkeypatch.setattr(recommend, "landed", lambda df, name: stored.setdefault(name, landed(df, name)))
+    # Made-up likes: twenty posts of creator 100 have ten likers each; account 1 liked one of them and one that nobody else did.
+    photos = [(p, 100) for p in range(1, 21)] + [(50, 200), (51, 200)]
+    likes = [(u, p) for u in range(10, 20) for p in range(1, 21)] + [(1, 1), (1, 50)]
+    got = {tuple(r) for r in recommend.like_recommendations(_network(spark, likes, photos)).collect()}
+    assert got == _brute_force(likes, photos)
+    assert [r.owner_id for r in stored["creator-affinities"].where("user_id = 1").collect()] == [100]
+
+
 def test_hit_rate_matches_brute_force(spark):
     from feedlens.plans.recommend import recommendation_hit_rate
 
