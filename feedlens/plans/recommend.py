@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import exact_ratio
-from feedlens.operators import cut, position_in_group, position_overall
+from feedlens.operators import cut, position_in_group, position_overall, tasks_for
 from feedlens.operators.lineage import landed
 from feedlens.sources import Network
 
@@ -114,15 +114,18 @@ def like_recommendations(net: Network, k: int = 10) -> DataFrame:
     by_creator = (
         hopeful.withColumn("upto", F.col("creator_likes") + F.lit(k))
         .select("user_id", "owner_id", "creator_likes", "floor", _positions("upto", "owner_rank"))
-        .join(posts.select("owner_id", "owner_rank", "photo_id", "post_likers"), ["owner_id", "owner_rank"])
+        # A few bytes per post on disk are many in a hash table, so the posts are not broadcast.
+        .join(posts.select("owner_id", "owner_rank", "photo_id", "post_likers").hint("merge"), ["owner_id", "owner_rank"])
         .where(F.col("post_likers") * (F.col("creator_likes") + 1) >= F.col("floor"))
     )
     overall = at_positions(accounts.select("user_id", _positions("upto", "global_rank"))).withColumn("creator_likes", F.lit(0).cast("bigint"))
 
     columns = ["user_id", "photo_id", "owner_id", "post_likers", "creator_likes"]
+    tasks = tasks_for(liked.sparkSession, accounts.agg(F.sum("upto")).first()[0] or 0)
     candidates = (
         by_creator.select(*columns)
         .unionByName(overall.where(F.col("owner_id") != F.col("user_id")).select(*columns))
+        .repartition(tasks, "user_id", "photo_id")
         .groupBy("user_id", "photo_id")
         .agg(*[F.max(c).alias(c) for c in columns[2:]])
         .join(liked, ["user_id", "photo_id"], "left_anti")

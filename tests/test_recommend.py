@@ -126,6 +126,17 @@ def test_creators_who_cannot_make_a_list_are_not_looked_up(spark, monkeypatch):
     assert [r.owner_id for r in stored["creator-affinities"].where("user_id = 1").collect()] == [100]
 
 
+def test_candidates_are_dealt_by_their_number(spark, monkeypatch):
+    from feedlens.operators import relational
+
+    monkeypatch.setattr(relational, "ROWS_AT_ONCE", 10)
+    photos, likes = [(p, 100 + p % 5) for p in range(1, 61)], [(u, p) for u in range(1, 30) for p in range(1, 61) if (u * p) % 7 == 0]
+    found = like_recommendations(_network(spark, likes, photos))
+    asked = len(likes) + 29 * 10
+    assert f", {-(-asked // 10)}), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == _brute_force(likes, photos)
+
+
 def test_hit_rate_matches_brute_force(spark):
     from feedlens.plans.recommend import recommendation_hit_rate
 
