@@ -49,6 +49,17 @@ def test_pagerank_handles_a_graph_of_only_dangling_nodes(spark):
     assert all(abs(v - 1 / 3) < 1e-12 for v in got.values())
 
 
+def test_pagerank_of_a_source_whose_links_take_several_rows(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LINKS_PER_ROW", 2)
+    pairs = {(1, v) for v in range(2, 12)} | {(2, 1), (3, 1), (4, 5), (5, 4), (12, 1)}
+    nodes = spark.createDataFrame([(v,) for v in range(1, 14)], "node bigint")
+    edges = spark.createDataFrame(sorted(pairs), "src bigint, dst bigint")
+    got = {r.node: r.pagerank for r in graph.pagerank(nodes, edges).collect()}
+    want = _exact_pagerank(list(range(1, 14)), pairs)
+    assert set(got) == set(want) and max(abs(got[v] - want[v]) / want[v] for v in want) < 1e-3
+    assert graph._links_by_source(edges).where("src = 1").count() > 1
+
+
 def _union_find(pairs: set[tuple[int, int]]) -> dict[int, int]:
     parent: dict[int, int] = {}
 
