@@ -13,7 +13,6 @@ filled are dealt into new pools for a last round.
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -39,7 +38,9 @@ WELL_FILLED = 0.995
 #: New words after which a task forgets those not met since the last time, and the longest word it remembers in bytes.
 REMEMBERED, LONGEST = 150_000, 64
 #: Bytes of text whose words are looked up together, and new words that are tokenised at once.
-TEXT, NEW = 1 << 20, 5_000
+TEXT, NEW = 1 << 20, 500
+#: A control character as a word of its own, which marks the end of the word before it.
+SEPARATOR = b" \x01 "
 #: Ids below 65,536 are moved as 16-bit numbers, less this.
 MIDDLE = 32_768
 
@@ -58,6 +59,10 @@ class _Ids(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.older = Tokenizer.from_str(definition), {}
         self.long: list[bytes] = []
+        self._tokenise = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        # Two characters that share an id are unknown to the tokenizer, as words may be too.
+        mark, other = (found.ids for found in self._tokenise([SEPARATOR.decode(), "\x02"]))
+        self.mark_id = mark[0] if len(mark) == 1 and mark != other else None
 
     def learn(self, words: set[bytes]) -> None:
         """Work out the ids of ``words`` together, which is several times as fast as one by one."""
@@ -74,12 +79,25 @@ class _Ids(dict):
             else:
                 self[word] = packed
         for i in range(0, len(new), NEW):
-            part = new[i : i + NEW]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)):
-                ids = found.ids
-                self[word] = struct.pack(f"<{len(ids)}I", *ids)
+            self._encode(new[i : i + NEW])
         self.long = [word for word in new if len(word) > LONGEST]
 
+    def _encode(self, words: list[bytes]) -> None:
+        """Tokenise ``words`` as one text with a mark after each word, and cut its ids at the marks."""
+        if self.mark_id is not None:
+            text = (SEPARATOR.join(words) + SEPARATOR).decode("utf-8", "replace")
+            ids = np.array(self._tokenise([text])[0].ids, dtype="<u4")
+            ends = np.flatnonzero(ids == self.mark_id)
+            # With more marks than words, some word holds the mark itself.
+            if len(ends) == len(words):
+                packed, start = ids.tobytes(), 0
+                for word, end in zip(words, (4 * ends).tolist()):
+                    self[word] = packed[start:end]
+                    start = end + 4
+                return
+        for word, found in zip(words, self._tokenise([word.decode("utf-8", "replace") for word in words])):
+            self[word] = np.array(found.ids, dtype="<u4").tobytes()
+
 
 def _pieces(batch: pa.RecordBatch, known: _Ids, most: int, end_id: int, ids: str | None) -> Iterator[pa.RecordBatch]:
     end = np.array([end_id], dtype="<u4").tobytes()

@@ -150,6 +150,20 @@ def test_forgotten_words_keep_their_ids(monkeypatch):
     assert found["ids"].to_pylist() == [[*whole.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
 
 
+def test_new_words_are_tokenised_together():
+    path = Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json"
+    known, whole, handed = packing._Ids(path.read_text(encoding="utf-8")), Tokenizer.from_file(str(path)), []
+    tokenise = known._tokenise
+    known._tokenise = lambda texts: handed.extend(texts) or tokenise(texts)
+    plain = {f"word{i}," for i in range(2000)}
+    # Made up for this test: words that hold the mark itself, and names of special tokens.
+    odd = {"a\x01b", "\x01", "\x02", "<|endoftext|>x", "é\u0301\u00a0"}
+    known.learn({w.encode() for w in plain})
+    assert len(handed) <= 10
+    known.learn({w.encode() for w in odd})
+    assert all(np.frombuffer(known[w.encode()], dtype="<u4").tolist() == whole.encode(w, add_special_tokens=False).ids for w in plain | odd)
+
+
 def test_crossover_keeps_every_item_once():
     rng = np.random.default_rng(0)
     lengths = rng.integers(1, 60, 200)
