@@ -11,9 +11,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from feedlens.operators.lineage import landed
+from feedlens.operators.lineage import checkpoint_dir, landed
 from feedlens.plans import campaigns, cleaning, forecast, hashtags, reach, spam
 from feedlens.sources import Network, load_table, struct_type
+from feedlens.sources.sinks import list_folders
 
 START = dt.datetime(2024, 1, 1)
 # White space as Unicode defines it; Python's own definition has four control characters more.
@@ -77,8 +78,29 @@ def test_reach_is_close_to_exact(spark, small_dir, small):
         net = _network(spark, users=[(i, "", None) for i in (1, 2, 3, 5, 6, *range(10, 26))], follows=[(a, b, None) for a, b in edges])
     else:
         net = Network.load(spark, small_dir)
+    _assert_close_to_exact(net, reach.follow_reach(net).collect())
+
+
+def test_reach_keeps_one_table_of_its_steps(spark, small_dir, monkeypatch):
+    net = Network.load(spark, small_dir)
+    monkeypatch.setattr(reach, "STEP_BYTES", 3 << 20)  # Fewer than all sketches take, so accounts are counted in two groups.
+    folder = f"{checkpoint_dir(spark)}/feedlens"
+    before = set(list_folders(spark, folder))
+    found = reach.follow_reach(net)
+    kept = [name for name in list_folders(spark, folder) if name not in before and name.startswith("reach-")]
+    assert len(kept) == 2  # One for the first steps, one for any number of steps.
+    _assert_close_to_exact(net, found.collect())
+
+
+def test_reach_counts_beyond_and_beside_the_hub(spark):
+    # A ring around the hub 1, a tail that leads to it, a branch that it leads to, and accounts that pass by it; a second part apart.
+    edges = [(2, 1), (3, 2), (1, 3), (4, 1), (5, 4), (1, 10), (10, 11), (12, 11), (13, 12), (5, 20), (21, 20), (31, 30), (32, 30), (30, 32)]
+    net = _network(spark, users=[(i, "", None) for i in {i for edge in edges for i in edge} | {99}], follows=[(a, b, None) for a, b in edges])
+    _assert_close_to_exact(net, reach.follow_reach(net).collect())
+
+
+def _assert_close_to_exact(net, rows):
     followers = _followers((r.follower_id, r.followee_id) for r in net.follows.collect())
-    rows = reach.follow_reach(net).collect()
     assert sorted(r.user_id for r in rows) == sorted(r.id for r in net.users.collect())
     for row in rows:
         seen, edge, sizes = {row.user_id}, {row.user_id}, []
