@@ -12,6 +12,7 @@ filled are dealt into new pools for a last round.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -43,6 +44,41 @@ TEXT, NEW = 1 << 20, 500
 SEPARATOR = b" \x01 "
 #: Ids below 65,536 are moved as 16-bit numbers, less this.
 MIDDLE = 32_768
+#: How a tokenizer must cut lower-cased text for words to be looked up without their case and marks (see :func:`_simpler`).
+NORMAL = ["NFC", "Replace", "Lowercase"]
+RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_BYTE = np.arange(256, dtype=np.uint8)
+_LOWER = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE).astype(np.uint8)
+_LETTER = (_LOWER >= 97) & (_LOWER <= 122)
+_MARK = np.isin(_BYTE, np.frombuffer(b'!"#$%&()*+,-./:;=?@[]^_`{}~', dtype=np.uint8))
+
+
+def _cuts_runs(rules: dict) -> bool:
+    """Whether a tokenizer lower-cases text and takes runs of letters and runs of marks apart, each a word for its BPE."""
+    normal, before = rules.get("normalizer") or {}, rules.get("pre_tokenizer") or {}
+    steps = before.get("pretokenizers") or [{}]
+    return (
+        [step["type"] for step in normal.get("normalizers", [])] == NORMAL
+        and [step.get("type") for step in steps] == ["Split", "ByteLevel"]
+        and (steps[0]["pattern"], steps[0]["behavior"], steps[0]["invert"]) == ({"Regex": RUNS}, "Removed", True)
+        and not (steps[1]["add_prefix_space"] or steps[1]["use_regex"])
+        and rules["model"]["type"] == "BPE"
+        and bool(rules["model"].get("end_of_word_suffix"))
+        and all(token["content"].startswith("<|") for token in rules["added_tokens"])
+    )
+
+
+def _simpler(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts in lower case with a space between a letter and a mark after it, so that they hold fewer distinct words.
+
+    Letters are those of ASCII and Latin-1. Apostrophes stay, as they may belong to the letters after them.
+    """
+    if b"<|" in data.tobytes():
+        return data, offsets  # Perhaps a control token, which is only one as it is written.
+    letter = _LETTER[data]
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    cuts = np.flatnonzero(letter[:-1] & _MARK[data[1:]]) + 1
+    return np.insert(_LOWER[data], cuts, 32), offsets + np.searchsorted(cuts, offsets)
 
 
 class _Ids(dict):
@@ -63,6 +99,15 @@ class _Ids(dict):
         # Two characters that share an id are unknown to the tokenizer, as words may be too.
         mark, other = (found.ids for found in self._tokenise([SEPARATOR.decode(), "\x02"]))
         self.mark_id = mark[0] if len(mark) == 1 and mark != other else None
+        rules = json.loads(definition)
+        self.cuts_runs = _cuts_runs(rules)
+        if self.cuts_runs:
+            # Words of the letters a to z are one run each, so they need no rules, and their last token tells their end.
+            rules |= {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}
+            self._tokenise_plain = partial(Tokenizer.from_str(json.dumps(rules)).encode_batch_fast, add_special_tokens=False)
+            suffix, vocabulary = rules["model"]["end_of_word_suffix"], rules["model"]["vocab"]
+            self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def learn(self, words: set[bytes]) -> None:
         """Work out the ids of ``words`` together, which is several times as fast as one by one."""
@@ -78,10 +123,27 @@ class _Ids(dict):
                 new.append(word)
             else:
                 self[word] = packed
-        for i in range(0, len(new), NEW):
-            self._encode(new[i : i + NEW])
+        plain = [word for word in new if word.isalpha() and word.islower()] if self.cuts_runs else []
+        for i in range(0, len(plain), NEW):
+            self._encode_plain(plain[i : i + NEW])
+        other = [word for word in new if word not in self] if plain else new
+        for i in range(0, len(other), NEW):
+            self._encode(other[i : i + NEW])
         self.long = [word for word in new if len(word) > LONGEST]
 
+    def _encode_plain(self, words: list[bytes]) -> None:
+        """Tokenise ``words`` of the letters a to z as one text, and cut its ids after the last token of each word."""
+        ids = np.array(self._tokenise_plain([b" ".join(words).decode()])[0].ids, dtype="<u4")
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) == len(words):
+            self._cut(words, ids, ends, 0)
+
+    def _cut(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray, skipped: int) -> None:
+        packed, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist()):
+            self[word] = packed[start:end]
+            start = end + 4 * skipped
+
     def _encode(self, words: list[bytes]) -> None:
         """Tokenise ``words`` as one text with a mark after each word, and cut its ids at the marks."""
         if self.mark_id is not None:
@@ -90,10 +152,7 @@ class _Ids(dict):
             ends = np.flatnonzero(ids == self.mark_id)
             # With more marks than words, some word holds the mark itself.
             if len(ends) == len(words):
-                packed, start = ids.tobytes(), 0
-                for word, end in zip(words, (4 * ends).tolist()):
-                    self[word] = packed[start:end]
-                    start = end + 4
+                self._cut(words, ids, ends, 1)
                 return
         for word, found in zip(words, self._tokenise([word.decode("utf-8", "replace") for word in words])):
             self[word] = np.array(found.ids, dtype="<u4").tobytes()
@@ -105,7 +164,10 @@ def _pieces(batch: pa.RecordBatch, known: _Ids, most: int, end_id: int, ids: str
     for low, high in groups(offsets, TEXT):
         rows, made = [], []
         # The tokenizer never joins characters across white space, so words can be looked up one by one.
-        split = [data[offsets[i] : offsets[i + 1]].tobytes().split() for i in range(low, high)]
+        texts, at = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
+        if known.cuts_runs and len(texts):
+            texts, at = _simpler(texts, at)
+        split = [texts[start:end].tobytes().split() for start, end in zip(at[:-1], at[1:])]
         known.learn(set().union(*split))
         for i, words in enumerate(split, start=low):
             packed = b"".join(map(known.__getitem__, words)) + end

@@ -164,6 +164,28 @@ def test_new_words_are_tokenised_together():
     assert all(np.frombuffer(known[w.encode()], dtype="<u4").tolist() == whole.encode(w, add_special_tokens=False).ids for w in plain | odd)
 
 
+def test_words_are_looked_up_without_case_and_marks():
+    path = Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json"
+    known, whole = packing._Ids(path.read_text(encoding="utf-8")), Tokenizer.from_file(str(path))
+
+    def crcs(texts):
+        batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+        return [crc for made in packing._pieces(batch, known, 10**6, 1, None) for crc in made["ids_crc32"].to_pylist()]
+
+    def expected(texts):
+        return [zlib.crc32(np.array([*whole.encode(t, add_special_tokens=False).ids, 1], dtype="<u4").tobytes()) for t in texts]
+
+    usual = ["Tower tower, TOWER... tower!", "tower. Tower? (tower)", "Été été, été."]
+    assert crcs(usual) == expected(usual)
+    assert len(known) <= 12
+    # Made up for this test: marks, accents, apostrophes and names of special tokens in any order.
+    some = ["a", "B", "é", "É", "×", "ß", "'", "'S", "’", ".", "...", "!", "|", "\u0301", "\u0338", "=", "3", " ", "\n", "\x01", "\x85", "İ", "中", "-", "Word"]
+    rng = random.Random(5)
+    for bits in (some, [*some, "<|endoftext|>", "<|ENDOFTEXT|>"]):
+        odd = ["".join(rng.choices(bits, k=rng.randint(0, 40))) for _ in range(1000)]
+        assert crcs(odd) == expected(odd)
+
+
 def test_crossover_keeps_every_item_once():
     rng = np.random.default_rng(0)
     lengths = rng.integers(1, 60, 200)
